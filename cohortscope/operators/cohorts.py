@@ -149,7 +149,18 @@ def customer_months(orders: DataFrame, with_channel: bool = False, with_contribu
     tagged = monthly.withColumn("first_order_date", F.min("month_first_date").over(per_customer))
     if with_channel:
         tagged = tagged.withColumn("acquisition_channel", F.min("_key").over(per_customer).getField("channel")).drop("_key")
-    return tagged.withColumn("cohort_month", month_text("first_order_date")).withColumn(
+    return tag_cohorts(tagged)
+
+
+def tag_cohorts(monthly: DataFrame) -> DataFrame:
+    """Add ``cohort_month`` and ``months_since_cohort`` to a (customer_id, order_month) table.
+
+    The cohort is the customer's earliest non-NULL ``order_month`` (text order
+    is chronological); the age counts month boundaries from it.  The window is
+    partitioned by customer over a few rows per customer.
+    """
+    cohort = F.min("order_month").over(Window.partitionBy("customer_id"))
+    return monthly.withColumn("cohort_month", cohort).withColumn(
         "months_since_cohort", (month_text_index("order_month") - month_text_index("cohort_month")).cast("long")
     )
 

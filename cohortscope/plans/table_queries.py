@@ -347,3 +347,91 @@ def dedupe_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted, _rejected = feed.ingest_order_feed(read_feed(spark, tables_dir))
     return feed.feed_arrival_lag(accepted)
+
+
+# --- jobs that store tables (outputs go under the cluster's shared folder) ---------------------
+
+
+def register_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortscope.plans.mart import register_inputs as publish
+
+    publish(read_orders(spark, tables_dir), read_spend(spark, tables_dir))
+    return spark.table("orders")
+
+
+def sql_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortscope.plans.mart import materialize_mart
+    from cohortscope.plans.storage import job_dir
+
+    return materialize_mart(read_orders(spark, tables_dir), job_dir(spark, "mart", tables_dir))["fct"]
+
+
+def sql_views_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortscope.plans.mart import publish_sql_views
+    from cohortscope.plans.storage import job_dir
+
+    return publish_sql_views(
+        read_orders(spark, tables_dir), read_spend(spark, tables_dir), job_dir(spark, "sql_views", tables_dir)
+    )
+
+
+def notebook_channel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortscope.plans.report import run_notebook_report
+    from cohortscope.plans.storage import job_dir
+
+    return run_notebook_report(
+        read_orders(spark, tables_dir), read_spend(spark, tables_dir), job_dir(spark, "notebook_report", tables_dir)
+    )
+
+
+def summary_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortscope.plans.report import write_summary_csv
+    from cohortscope.plans.storage import job_dir
+
+    return write_summary_csv(summary_cumulative(spark, tables_dir), job_dir(spark, "summary_csv", tables_dir))
+
+
+def summary_snapshot_append(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    import datetime as dt
+
+    from cohortscope.plans.report import append_snapshot
+    from cohortscope.plans.storage import job_dir
+
+    day = dt.date.fromisoformat(as_of) if as_of else dt.date.today()
+    return append_snapshot(summary_cumulative(spark, tables_dir), day, job_dir(spark, "summary_snapshots", tables_dir))
+
+
+def order_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortscope.plans.merge import write_merged_orders
+    from cohortscope.plans.storage import job_dir
+
+    return write_merged_orders(
+        read_orders(spark, tables_dir), dedupe_order_feed(spark, tables_dir), job_dir(spark, "merged_orders", tables_dir)
+    )
+
+
+def summary_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortscope.plans.merge import summary_restatement as restate
+
+    return restate(read_orders(spark, tables_dir), feed.feed_orders(dedupe_order_feed(spark, tables_dir)), read_spend(spark, tables_dir))
+
+
+# --- models -----------------------------------------------------------------------------------
+
+
+def bgnbd_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortscope.operators.models import bgnbd_fit as fit
+
+    return fit(read_orders(spark, tables_dir), as_of="2025-01-01")
+
+
+def customer_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortscope.operators.models import customer_value_forecast as forecast
+
+    return forecast(read_orders(spark, tables_dir))
+
+
+def repeat_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortscope.operators.models import repeat_propensity as propensity
+
+    return propensity(read_orders(spark, tables_dir))

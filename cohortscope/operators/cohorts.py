@@ -165,6 +165,38 @@ def tag_cohorts(monthly: DataFrame) -> DataFrame:
     )
 
 
+def cohort_age_stats(months: DataFrame) -> DataFrame:
+    """Per (cohort_month, months_since_cohort): known customers' revenue and rows, and cohort size.
+
+    Columns: ``cohort_month, months_since_cohort, revenue, known_rows,
+    new_at_age, new_customers``.  ``revenue`` sums orders of known customers
+    (NULL when none or all NULL); ``known_rows`` counts their customer-months;
+    ``new_at_age`` counts customers whose first month this is, and
+    ``new_customers`` is the cohort's size on every row.  One aggregation and a
+    window over cohort x age rows: every cohort metric reads this single branch,
+    so the order history is scanned once per query.
+    """
+    known = F.col("customer_id").isNotNull()
+    stats = months.groupBy("cohort_month", "months_since_cohort").agg(
+        F.sum(F.when(known, F.col("revenue"))).alias("revenue"),
+        F.count(F.when(known, True)).alias("known_rows"),
+        F.count(F.when(F.col("order_month").eqNullSafe(F.col("cohort_month")), F.col("customer_id"))).alias("new_at_age"),
+    )
+    # The window spans one cohort's ages: bounded by the calendar.
+    return stats.withColumn("new_customers", F.sum("new_at_age").over(Window.partitionBy("cohort_month")).cast("long"))
+
+
+def cohort_ages(orders: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    """Rows of :func:`cohort_revenue` with the cohort's ``new_customers`` attached.
+
+    The input of every LTV and summary metric: ``cohort_month,
+    months_since_cohort, revenue, new_customers``.
+    """
+    months = customer_months(orders) if months is None else months
+    stats = cohort_age_stats(months)
+    return stats.where(F.col("known_rows") > 0).select("cohort_month", "months_since_cohort", "revenue", "new_customers")
+
+
 def cohort_revenue(orders: DataFrame, months: DataFrame | None = None) -> DataFrame:
     """Revenue per (cohort_month, months_since_cohort); ages without orders have no row.
 
@@ -172,12 +204,7 @@ def cohort_revenue(orders: DataFrame, months: DataFrame | None = None) -> DataFr
     and a group whose revenue is all NULL is NULL.  NULL cohort and NULL age
     (undated orders) form their own groups.
     """
-    months = customer_months(orders) if months is None else months
-    return (
-        months.where(F.col("customer_id").isNotNull())
-        .groupBy("cohort_month", "months_since_cohort")
-        .agg(F.sum("revenue").alias("revenue"))
-    )
+    return cohort_ages(orders, months).select("cohort_month", "months_since_cohort", "revenue")
 
 
 def acquisition_counts(orders: DataFrame, months: DataFrame | None = None) -> DataFrame:

@@ -23,11 +23,6 @@ from cohortscope.functions.numbers import ratio
 DEFAULT_AGES = (0, 1, 2, 3, 6, 9, 12, 18, 24, 36)
 
 
-def _with_size(revenue: DataFrame, counts: DataFrame, how: str) -> DataFrame:
-    # ``counts`` has one row per cohort month: bounded by the calendar.
-    return revenue.join(F.broadcast(counts.select("cohort_month", "new_customers")), "cohort_month", how)
-
-
 def _running(order_col: str, *partition: str) -> Window:
     return (
         Window.partitionBy(*partition)
@@ -36,34 +31,39 @@ def _running(order_col: str, *partition: str) -> Window:
     )
 
 
-def ltv_by_cohort(revenue: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per-period LTV: ``cohort_month, months_since_cohort, ltv`` for cohorts with a size."""
-    joined = _with_size(revenue, counts, "inner")
-    return joined.select("cohort_month", "months_since_cohort", ratio("revenue", "new_customers").alias("ltv"))
+def _dated_cohorts(ages: DataFrame) -> DataFrame:
+    return ages.where(F.col("cohort_month").isNotNull())
+
+
+def ltv_by_cohort(ages: DataFrame) -> DataFrame:
+    """Per-period LTV: ``cohort_month, months_since_cohort, ltv``.
+
+    ``ages`` is :func:`~cohortscope.operators.cohorts.cohort_ages` (cohort
+    revenue rows with the cohort's size).
+    """
+    return _dated_cohorts(ages).select(
+        "cohort_month", "months_since_cohort", ratio("revenue", "new_customers").alias("ltv")
+    )
 
 
-def ltv_cumulative(revenue: DataFrame, counts: DataFrame) -> DataFrame:
+def ltv_cumulative(ages: DataFrame) -> DataFrame:
     """Running LTV per cohort over its observed ages (NULL age last), long and sparse."""
-    joined = _with_size(revenue, counts, "inner")
     running = F.sum("revenue").over(_running("months_since_cohort", "cohort_month"))
-    return joined.select(
+    return _dated_cohorts(ages).select(
         "cohort_month",
         "months_since_cohort",
         ratio(running, "new_customers").alias("ltv_cumulative"),
     )
 
 
-def _grid(revenue: DataFrame, counts: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """One row per non-NULL cohort of ``revenue`` with conditional revenue sums, divided by the size."""
-    sums = (
-        revenue.where(F.col("cohort_month").isNotNull())
-        .groupBy("cohort_month")
-        .agg(*[F.sum(cond).alias(f"_{name}") for name, cond in columns.items()])
+def _grid(ages: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """One row per non-NULL cohort with conditional revenue sums over the cohort size; 0 when empty."""
+    sums = _dated_cohorts(ages).groupBy("cohort_month").agg(
+        F.max("new_customers").alias("_size"), *[F.sum(cond).alias(f"_{name}") for name, cond in columns.items()]
     )
-    sized = _with_size(sums, counts, "left")
-    return sized.select(
+    return sums.select(
         "cohort_month",
-        *[F.coalesce(ratio(f"_{name}", "new_customers"), F.lit(0.0)).alias(name) for name in columns],
+        *[F.coalesce(ratio(f"_{name}", "_size"), F.lit(0.0)).alias(name) for name in columns],
     )
 
 
@@ -71,45 +71,45 @@ def _age_col(k: int) -> str:
     return f"m{k}"
 
 
-def ltv_matrix(revenue: DataFrame, counts: DataFrame, ages: Sequence[int] = DEFAULT_AGES) -> DataFrame:
+def ltv_matrix(ages: DataFrame, ages_list: Sequence[int] = DEFAULT_AGES) -> DataFrame:
     """Cohort x age grid of per-period LTV (``m0, m1, ...``); gaps, NULL revenue and empty cohorts are 0."""
     age = F.col("months_since_cohort")
-    return _grid(revenue, counts, {_age_col(k): F.when(age == k, F.col("revenue")) for k in sorted(set(ages))})
+    return _grid(ages, {_age_col(k): F.when(age == k, F.col("revenue")) for k in sorted(set(ages_list))})
 
 
-def ltv_cumulative_matrix(revenue: DataFrame, counts: DataFrame, ages: Sequence[int] = DEFAULT_AGES) -> DataFrame:
+def ltv_cumulative_matrix(ages: DataFrame, ages_list: Sequence[int] = DEFAULT_AGES) -> DataFrame:
     """Cohort x age grid of cumulative LTV: ``mK`` sums every age from 0 to K, listed or not.
 
     Ages without orders add 0, so young cohorts are carried flat; NULL ages are ignored.
     """
     age = F.col("months_since_cohort")
-    return _grid(revenue, counts, {_age_col(k): F.when(age <= k, F.col("revenue")) for k in sorted(set(ages))})
+    return _grid(ages, {_age_col(k): F.when(age <= k, F.col("revenue")) for k in sorted(set(ages_list))})
 
 
-def observed_ages(revenue: DataFrame) -> list[int]:
+def observed_ages(ages: DataFrame) -> list[int]:
     """The distinct non-NULL ages present in any cohort (a short list: months of the calendar span)."""
-    rows = revenue.where(F.col("months_since_cohort").isNotNull()).select("months_since_cohort").distinct().collect()
+    rows = ages.where(F.col("months_since_cohort").isNotNull()).select("months_since_cohort").distinct().collect()
     return sorted(int(r[0]) for r in rows)
 
 
-def ltv_cumulative_matrix_observed(revenue: DataFrame, counts: DataFrame) -> DataFrame:
+def ltv_cumulative_matrix_observed(ages: DataFrame) -> DataFrame:
     """Cumulative LTV grid with one column per age observed in any cohort (the report's grid)."""
-    return ltv_cumulative_matrix(revenue, counts, observed_ages(revenue))
+    return ltv_cumulative_matrix(ages, observed_ages(ages))
 
 
-def ltv_at_age(revenue: DataFrame, counts: DataFrame, age: int, uplift: float = 0.10) -> DataFrame:
+def ltv_at_age(ages: DataFrame, age: int, uplift: float = 0.10) -> DataFrame:
     """Cumulative LTV at ``age`` per cohort, a target ``uplift`` above it, and whether the cohort reached the age."""
     a = F.col("months_since_cohort")
-    grid = _grid(revenue, counts, {"ltv_at_age": F.when(a <= age, F.col("revenue"))})
-    reached = (
-        revenue.where(F.col("cohort_month").isNotNull())
-        .groupBy("cohort_month")
-        .agg(F.coalesce(F.max(a) >= age, F.lit(False)).alias("reached"))
+    sums = _dated_cohorts(ages).groupBy("cohort_month").agg(
+        F.max("new_customers").alias("_size"),
+        F.sum(F.when(a <= age, F.col("revenue"))).alias("_revenue"),
+        F.coalesce(F.max(a) >= age, F.lit(False)).alias("reached"),
     )
-    return grid.join(reached, "cohort_month").select(
+    value = F.coalesce(ratio("_revenue", "_size"), F.lit(0.0))
+    return sums.select(
         "cohort_month",
-        "ltv_at_age",
-        (F.col("ltv_at_age") * F.lit(1.0 + uplift)).alias("target"),
+        value.alias("ltv_at_age"),
+        (value * F.lit(1.0 + uplift)).alias("target"),
         "reached",
     )
 
@@ -158,7 +158,8 @@ def contribution_ltv(months: DataFrame, counts: DataFrame) -> DataFrame:
         .groupBy("cohort_month", "months_since_cohort")
         .agg(F.sum("contribution").alias("contribution"))
     )
-    joined = _with_size(per_age, counts, "inner")
+    # ``counts`` has one row per cohort month: bounded by the calendar.
+    joined = per_age.join(F.broadcast(counts.select("cohort_month", "new_customers")), "cohort_month", "inner")
     running = F.sum("contribution").over(_running("months_since_cohort", "cohort_month"))
     return joined.select(
         "cohort_month",
@@ -167,7 +168,7 @@ def contribution_ltv(months: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def ltv_projection_chain_ladder(revenue: DataFrame, counts: DataFrame, latest_month: str, horizon: int = 24) -> DataFrame:
+def ltv_projection_chain_ladder(ages: DataFrame, latest_month: str, horizon: int = 24) -> DataFrame:
     """Project each cohort's cumulative LTV to age ``horizon`` with chain-ladder development factors.
 
     ``latest_month`` (``yyyy-MM``) is the last month with orders; a cohort's
@@ -181,13 +182,15 @@ def ltv_projection_chain_ladder(revenue: DataFrame, counts: DataFrame, latest_mo
     """
     from cohortscope.functions.dates import month_text_index
 
-    sized = counts.where(F.col("cohort_month").isNotNull() & (F.col("new_customers") > 0)).withColumn(
+    sized = (
+        _dated_cohorts(ages).where(F.col("new_customers") > 0).select("cohort_month", "new_customers").distinct()
+    ).withColumn(
         "observed_age", (month_text_index(F.lit(latest_month)) - month_text_index("cohort_month")).cast("long")
     )
     dense = sized.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(horizon))))
-    ages = revenue.where(F.col("months_since_cohort").isNotNull()).select("cohort_month", "months_since_cohort", "revenue")
+    dated = ages.where(F.col("months_since_cohort").isNotNull()).select("cohort_month", "months_since_cohort", "revenue")
     cum = (
-        dense.join(ages, "cohort_month", "left")
+        dense.join(dated, "cohort_month", "left")
         .groupBy("cohort_month", "new_customers", "observed_age", "k")
         .agg(
             F.coalesce(

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.dates import month_text_index
 from cohortscope.functions.numbers import ratio, ratio_or_infinity
-from cohortscope.operators.cac import cac_by_cohort, cac_by_channel, cac_channel_matched, cac_zero_filled
-from cohortscope.operators.ltv import ltv_cumulative, ltv_cumulative_by_channel, ltv_at_age
+from cohortscope.operators.cac import cac_by_channel, cac_by_cohort, cac_channel_matched
+from cohortscope.operators.ltv import ltv_cumulative_by_channel
+from cohortscope.operators.spend import spend_by_month
 
 
 def _cohort_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -28,89 +29,94 @@ def _cohort_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(F.broadcast(right), "cohort_month", "left")
 
 
-def _latest_revenue(revenue: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per cohort with a dated order: exact revenue over all non-NULL ages, and the size."""
-    dated = revenue.where(F.col("months_since_cohort").isNotNull())
-    sums = dated.groupBy("cohort_month").agg(F.sum("revenue").alias("_revenue"))
-    return sums.join(F.broadcast(counts.select("cohort_month", "new_customers")), "cohort_month", "inner")
+def _with_month_spend(per_cohort: DataFrame, spend: DataFrame) -> DataFrame:
+    """Attach the month's total spend (``_spend``, NULL when no spend row matches)."""
+    monthly = spend_by_month(spend).withColumnRenamed("spend_total", "_spend")
+    return _cohort_join(per_cohort, monthly)
 
 
-def summary_cumulative(revenue: DataFrame, counts: DataFrame, spend: DataFrame) -> DataFrame:
+def _per_cohort(ages: DataFrame) -> DataFrame:
+    """Per non-NULL cohort: size, revenue over non-NULL ages, and whether any age is non-NULL."""
+    age = F.col("months_since_cohort")
+    return (
+        ages.where(F.col("cohort_month").isNotNull())
+        .groupBy("cohort_month")
+        .agg(
+            F.max("new_customers").alias("_size"),
+            F.sum(F.when(age.isNotNull(), F.col("revenue"))).alias("_revenue"),
+            F.count(age).alias("_dated_ages"),
+        )
+    )
+
+
+def summary_cumulative(ages: DataFrame, spend: DataFrame) -> DataFrame:
     """Flagship summary: ``cohort_month, LTV_latest_cumulative, CAC, LTV_to_CAC``.
 
-    The running LTV at a cohort's highest age includes every dated order, so it
-    is the cohort's exact revenue over all non-NULL ages divided by its size
-    (NULL when all that revenue is NULL).  CAC is blended; the ratio is NULL
-    when CAC is NULL or 0.
+    ``ages`` is :func:`~cohortscope.operators.cohorts.cohort_ages`.  The running
+    LTV at a cohort's highest age includes every dated order, so it is the
+    cohort's exact revenue over all non-NULL ages divided by its size (NULL
+    when all that revenue is NULL).  CAC is blended (NULL without matching
+    spend); the ratio is NULL when CAC is NULL or 0.  Value and cost come from
+    the same cohort rows, so the orders are read once.
     """
-    latest = _latest_revenue(revenue, counts).select(
-        "cohort_month", ratio("_revenue", "new_customers").alias("LTV_latest_cumulative")
-    )
-    cac = cac_by_cohort(counts, spend).select("cohort_month", "CAC")
-    return _cohort_join(latest, cac).select(
+    per = _with_month_spend(_per_cohort(ages).where(F.col("_dated_ages") > 0), spend)
+    ltv_col = ratio("_revenue", "_size")
+    cac = ratio("_spend", "_size")
+    return per.select(
         "cohort_month",
-        "LTV_latest_cumulative",
-        "CAC",
-        ratio("LTV_latest_cumulative", "CAC").alias("LTV_to_CAC"),
+        ltv_col.alias("LTV_latest_cumulative"),
+        cac.alias("CAC"),
+        ratio(ltv_col, cac).alias("LTV_to_CAC"),
     )
 
 
-def ltv_latest_vs_cac(ltv: DataFrame, counts: DataFrame, spend: DataFrame) -> DataFrame:
-    """Non-cumulative LTV at each cohort's highest age, blended CAC and their ratio.
-
-    ``ltv`` is :func:`~cohortscope.operators.ltv.ltv_by_cohort`.
-    """
-    latest = (
-        ltv.where(F.col("months_since_cohort").isNotNull())
-        .groupBy("cohort_month")
-        .agg(F.max_by("ltv", "months_since_cohort").alias("ltv_latest_non_cumulative"))
+def ltv_latest_vs_cac(ages: DataFrame, spend: DataFrame) -> DataFrame:
+    """Non-cumulative LTV at each cohort's highest age, blended CAC and their ratio."""
+    dated = ages.where(F.col("cohort_month").isNotNull() & F.col("months_since_cohort").isNotNull())
+    latest = dated.groupBy("cohort_month").agg(
+        F.max_by(ratio("revenue", "new_customers"), "months_since_cohort").alias("ltv_latest_non_cumulative"),
+        F.max("new_customers").alias("_size"),
     )
-    cac = cac_by_cohort(counts, spend).select("cohort_month", "CAC")
-    return _cohort_join(latest, cac).select(
+    per = _with_month_spend(latest, spend)
+    cac = ratio("_spend", "_size")
+    return per.select(
         "cohort_month",
         "ltv_latest_non_cumulative",
-        "CAC",
-        ratio("ltv_latest_non_cumulative", "CAC").alias("LTV_to_CAC_non_cum"),
+        cac.alias("CAC"),
+        ratio("ltv_latest_non_cumulative", cac).alias("LTV_to_CAC_non_cum"),
     )
 
 
-def _report_ltv(revenue: DataFrame, counts: DataFrame) -> DataFrame:
-    """Cumulative grid value at the highest age of any cohort: all dated revenue over the size, 0 if none."""
-    sums = (
-        revenue.where(F.col("cohort_month").isNotNull())
-        .groupBy("cohort_month")
-        .agg(F.sum(F.when(F.col("months_since_cohort").isNotNull(), F.col("revenue"))).alias("_revenue"))
-    )
-    sized = sums.join(F.broadcast(counts.select("cohort_month", "new_customers")), "cohort_month", "left")
-    return sized.select("cohort_month", F.coalesce(ratio("_revenue", "new_customers"), F.lit(0.0)).alias("LTV_latest"))
-
-
-def _report(latest: DataFrame, cac: DataFrame, zero_cac: str) -> DataFrame:
+def _divide(zero_cac: str):
     if zero_cac not in ("null", "inf"):
         raise ValueError("zero_cac must be 'null' or 'inf'")
-    divide = ratio_or_infinity if zero_cac == "inf" else ratio
-    return _cohort_join(latest, cac).select(
-        "cohort_month", "LTV_latest", "CAC", divide("LTV_latest", "CAC").alias("LTV_to_CAC")
-    )
+    return ratio_or_infinity if zero_cac == "inf" else ratio
+
+
+def _report_ltv():
+    """Cumulative grid value at the highest age of any cohort: all dated revenue over the size, 0 if none."""
+    return F.coalesce(ratio("_revenue", "_size"), F.lit(0.0))
 
 
-def report_summary(revenue: DataFrame, counts: DataFrame, spend: DataFrame, zero_cac: str = "null") -> DataFrame:
+def report_summary(ages: DataFrame, spend: DataFrame, zero_cac: str = "null") -> DataFrame:
     """Report ``Summary`` sheet: ``cohort_month, LTV_latest, CAC, LTV_to_CAC``.
 
     LTV is the cumulative grid value at the highest age seen in any cohort
     (never NULL); CAC is zero-filled.  A zero CAC gives a NULL ratio, or
     +/- infinity with ``zero_cac="inf"``.
     """
-    cac = cac_zero_filled(counts, spend).select("cohort_month", "CAC")
-    return _report(_report_ltv(revenue, counts), cac, zero_cac)
+    divide = _divide(zero_cac)
+    per = _with_month_spend(_per_cohort(ages), spend)
+    cac = ratio(F.coalesce(F.col("_spend"), F.lit(0)), "_size")
+    return per.select("cohort_month", _report_ltv().alias("LTV_latest"), cac.alias("CAC"), divide(_report_ltv(), cac).alias("LTV_to_CAC"))
 
 
-def summary_channel_matched(
-    revenue: DataFrame, counts: DataFrame, firsts: DataFrame, spend: DataFrame, zero_cac: str = "null"
-) -> DataFrame:
+def summary_channel_matched(ages: DataFrame, firsts: DataFrame, spend: DataFrame, zero_cac: str = "null") -> DataFrame:
     """The report summary with channel-matched CAC (spend counted once per customer)."""
+    divide = _divide(zero_cac)
     cac = cac_channel_matched(firsts, spend).where(F.col("cohort_month").isNotNull())
-    return _report(_report_ltv(revenue, counts), cac, zero_cac)
+    per = _cohort_join(_per_cohort(ages), cac)
+    return per.select("cohort_month", _report_ltv().alias("LTV_latest"), "CAC", divide(_report_ltv(), "CAC").alias("LTV_to_CAC"))
 
 
 def summary_by_channel(months: DataFrame, firsts: DataFrame, spend: DataFrame) -> DataFrame:
@@ -132,16 +138,28 @@ def summary_by_channel(months: DataFrame, firsts: DataFrame, spend: DataFrame) -
     )
 
 
-def months_to_breakeven(revenue: DataFrame, counts: DataFrame, spend: DataFrame) -> DataFrame:
+def months_to_breakeven(ages: DataFrame, spend: DataFrame) -> DataFrame:
     """First age at which cumulative LTV reaches blended CAC (a later dip does not undo it)."""
-    summary = summary_cumulative(revenue, counts, spend).select("cohort_month", "CAC")
-    running = ltv_cumulative(revenue, counts).where(F.col("months_since_cohort").isNotNull())
-    joined = _cohort_join(running, summary)
+    sized = ages.where(F.col("cohort_month").isNotNull()).select(
+        "cohort_month", "months_since_cohort", "new_customers",
+        ratio(
+            F.sum("revenue").over(
+                Window.partitionBy("cohort_month")
+                .orderBy(F.asc_nulls_last("months_since_cohort"))
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            ),
+            "new_customers",
+        ).alias("ltv_cumulative"),
+    )
+    per = _with_month_spend(sized.withColumnRenamed("new_customers", "_size"), spend)
+    cac = ratio("_spend", "_size")
+    dated = per.where(F.col("months_since_cohort").isNotNull()).withColumn("CAC", cac)
     reached = F.when(F.col("ltv_cumulative") >= F.col("CAC"), F.col("months_since_cohort"))
-    agg = joined.groupBy("cohort_month").agg(
-        F.min(reached).alias("breakeven_age"), F.max("months_since_cohort").alias("latest_age")
+    return dated.groupBy("cohort_month").agg(
+        F.first("CAC").alias("CAC"),
+        F.min(reached).alias("breakeven_age"),
+        F.max("months_since_cohort").alias("latest_age"),
     )
-    return summary.join(agg, "cohort_month", "left").select("cohort_month", "CAC", "breakeven_age", "latest_age")
 
 
 def contribution_payback(contribution: DataFrame, counts: DataFrame, spend: DataFrame) -> DataFrame:
@@ -166,18 +184,23 @@ def contribution_payback(contribution: DataFrame, counts: DataFrame, spend: Data
     )
 
 
-def summary_at_age(revenue: DataFrame, counts: DataFrame, spend: DataFrame, latest_month: str | None, age: int = 6) -> DataFrame:
+def summary_at_age(ages: DataFrame, spend: DataFrame, latest_month: str | None, age: int = 6) -> DataFrame:
     """Cohorts compared at the same maturity: cumulative LTV at ``age`` against blended CAC.
 
     ``mature`` is true when the cohort month plus ``age`` months is not after
     ``latest_month``, the last month with orders.
     """
-    at = ltv_at_age(revenue, counts, age).select("cohort_month", "ltv_at_age")
-    cac = cac_by_cohort(counts, spend).select("cohort_month", "CAC")
+    a = F.col("months_since_cohort")
+    per = ages.where(F.col("cohort_month").isNotNull()).groupBy("cohort_month").agg(
+        F.max("new_customers").alias("_size"), F.sum(F.when(a <= age, F.col("revenue"))).alias("_revenue")
+    )
+    per = _with_month_spend(per, spend)
+    value = F.coalesce(ratio("_revenue", "_size"), F.lit(0.0))
+    cac = ratio("_spend", "_size")
     last = month_text_index(F.lit(latest_month))
     mature = F.coalesce(month_text_index("cohort_month") + age <= last, F.lit(False))
-    return _cohort_join(at, cac).select(
-        "cohort_month", "ltv_at_age", "CAC", ratio("ltv_at_age", "CAC").alias("LTV_to_CAC"), mature.alias("mature")
+    return per.select(
+        "cohort_month", value.alias("ltv_at_age"), cac.alias("CAC"), ratio(value, cac).alias("LTV_to_CAC"), mature.alias("mature")
     )
 
 

@@ -51,11 +51,9 @@ def run_cohort_report(spark: SparkSession, orders_csv: str, spend_csv: str, out_
     """
     orders = read_orders_csv(spark, orders_csv)
     spend = read_spend_csv(spark, spend_csv)
-    months = cohorts.customer_months(orders)
-    revenue = cohorts.cohort_revenue(orders, months)
-    counts = cohorts.acquisition_counts(orders, months)
-    grid = ltv.ltv_cumulative_matrix_observed(revenue, counts)
-    write_report(grid, summary.report_summary(revenue, counts, spend), out_dir, fmt)
+    ages = cohorts.cohort_ages(orders)
+    grid = ltv.ltv_cumulative_matrix_observed(ages)
+    write_report(grid, summary.report_summary(ages, spend), out_dir, fmt)
     return read_report_table(spark, out_dir, "Summary", fmt)
 
 
@@ -72,11 +70,9 @@ def run_notebook_report(orders: DataFrame, spend: DataFrame, out_dir: str, previ
     preview.write.mode("overwrite").parquet(f"{out_dir}/preview")
     spark.read.parquet(f"{out_dir}/preview").orderBy(F.asc_nulls_last("order_date"), "order_id").show(preview_rows, truncate=False)
     fact = mart["fact_orders"].select("order_id", "order_date", "customer_id", "channel", "revenue")
-    months = cohorts.customer_months(fact)
-    revenue = cohorts.cohort_revenue(fact, months)
-    counts = cohorts.acquisition_counts(fact, months)
-    grid = ltv.ltv_cumulative_matrix_observed(revenue, counts)
-    result = summary.summary_channel_matched(revenue, counts, mart["first_orders"], spend)
+    ages = cohorts.cohort_ages(fact)
+    grid = ltv.ltv_cumulative_matrix_observed(ages)
+    result = summary.summary_channel_matched(ages, mart["first_orders"], spend)
     write_report(grid, result, out_dir)
     return read_report_table(spark, out_dir, "Summary")
 

@@ -25,7 +25,7 @@ class _Inputs:
         self.orders = read_orders(spark, tables_dir)
         self.spend = read_spend(spark, tables_dir)
         self.months = cohorts.customer_months(self.orders)
-        self.revenue = cohorts.cohort_revenue(self.orders, self.months)
+        self.ages = cohorts.cohort_ages(self.orders, self.months)
         self.counts = cohorts.acquisition_counts(self.orders, self.months)
 
     @property
@@ -73,7 +73,7 @@ def revenue_by_channel_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _Inputs(spark, tables_dir).revenue
+    return cohorts.cohort_revenue(read_orders(spark, tables_dir))
 
 
 def acquisition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,32 +173,32 @@ def blended_vs_matched_cac(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ltv_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _Inputs(spark, tables_dir)
-    return ltv.ltv_by_cohort(i.revenue, i.counts)
+    return ltv.ltv_by_cohort(i.ages)
 
 
 def ltv_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _Inputs(spark, tables_dir)
-    return ltv.ltv_cumulative(i.revenue, i.counts)
+    return ltv.ltv_cumulative(i.ages)
 
 
 def ltv_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _Inputs(spark, tables_dir)
-    return ltv.ltv_matrix(i.revenue, i.counts, ltv.DEFAULT_AGES)
+    return ltv.ltv_matrix(i.ages, ltv.DEFAULT_AGES)
 
 
 def ltv_cumulative_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _Inputs(spark, tables_dir)
-    return ltv.ltv_cumulative_matrix(i.revenue, i.counts, ltv.DEFAULT_AGES)
+    return ltv.ltv_cumulative_matrix(i.ages, ltv.DEFAULT_AGES)
 
 
 def ltv_cumulative_matrix_observed_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _Inputs(spark, tables_dir)
-    return ltv.ltv_cumulative_matrix_observed(i.revenue, i.counts)
+    return ltv.ltv_cumulative_matrix_observed(i.ages)
 
 
 def ltv_target_at_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _Inputs(spark, tables_dir)
-    return ltv.ltv_at_age(i.revenue, i.counts, age=2, uplift=0.10)
+    return ltv.ltv_at_age(i.ages, age=2, uplift=0.10)
 
 
 def ltv_cumulative_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,7 +214,7 @@ def contribution_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ltv_projection_chain_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _Inputs(spark, tables_dir)
-    return ltv.ltv_projection_chain_ladder(i.revenue, i.counts, i.latest_order_month(), horizon=24)
+    return ltv.ltv_projection_chain_ladder(i.ages, i.latest_order_month(), horizon=24)
 
 
 # --- summaries --------------------------------------------------------------------------------
@@ -222,27 +222,27 @@ def ltv_projection_chain_ladder(spark: SparkSession, tables_dir: str) -> DataFra
 
 def summary_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _Inputs(spark, tables_dir)
-    return summary.summary_cumulative(i.revenue, i.counts, i.spend)
+    return summary.summary_cumulative(i.ages, i.spend)
 
 
 def ltv_latest_vs_cac(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _Inputs(spark, tables_dir)
-    return summary.ltv_latest_vs_cac(ltv.ltv_by_cohort(i.revenue, i.counts), i.counts, i.spend)
+    return summary.ltv_latest_vs_cac(i.ages, i.spend)
 
 
 def report_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _Inputs(spark, tables_dir)
-    return summary.report_summary(i.revenue, i.counts, i.spend)
+    return summary.report_summary(i.ages, i.spend)
 
 
 def report_summary_inf(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _Inputs(spark, tables_dir)
-    return summary.report_summary(i.revenue, i.counts, i.spend, zero_cac="inf")
+    return summary.report_summary(i.ages, i.spend, zero_cac="inf")
 
 
 def summary_channel_matched(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _Inputs(spark, tables_dir)
-    return summary.summary_channel_matched(i.revenue, i.counts, i.firsts, i.spend)
+    return summary.summary_channel_matched(i.ages, i.firsts, i.spend)
 
 
 def summary_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,7 +257,7 @@ def ltv_cac_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def months_to_breakeven(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _Inputs(spark, tables_dir)
-    return summary.months_to_breakeven(i.revenue, i.counts, i.spend)
+    return summary.months_to_breakeven(i.ages, i.spend)
 
 
 def cohort_ltv_cac_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,7 +270,7 @@ def scale_or_pause(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summary_at_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _Inputs(spark, tables_dir)
-    return summary.summary_at_age(i.revenue, i.counts, i.spend, i.latest_order_month(), age=6)
+    return summary.summary_at_age(i.ages, i.spend, i.latest_order_month(), age=6)
 
 
 def contribution_payback(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ def _by(df, key="cohort_month"):
 
 def _inputs(orders):
     months = cohorts.customer_months(orders)
-    return cohorts.cohort_revenue(orders, months), cohorts.acquisition_counts(orders, months)
+    return cohorts.cohort_ages(orders, months), cohorts.acquisition_counts(orders, months)
 
 
 @pytest.fixture(scope="module")
@@ -32,14 +32,15 @@ def edge(spark):
 def test_ltv_cumulative_matrix_unit_case(spark):
     revenue = spark.createDataFrame([("2023-01", 0, 100.0), ("2023-01", 1, 50.0)], "cohort_month string, months_since_cohort bigint, revenue double")
     counts = spark.createDataFrame([("2023-01", 10)], "cohort_month string, new_customers bigint")
-    row = ltv.ltv_cumulative_matrix(revenue, counts, [0, 1]).collect()[0]
+    ages = revenue.join(counts, "cohort_month")
+    row = ltv.ltv_cumulative_matrix(ages, [0, 1]).collect()[0]
     assert row["m0"] == 10.0 and row["m1"] == 15.0
 
 
 def test_sample_summary_matches_the_published_report(sample):
     orders, spend = sample
     revenue, counts = _inputs(orders)
-    got = _by(summary.summary_cumulative(revenue, counts, spend))
+    got = _by(summary.summary_cumulative(revenue, spend))
     expected = {
         "2023-01": (68.995, 800.0, 0.08624375000000001),
         "2023-02": (89.0, 1840.0, 0.0483695652173913),
@@ -62,10 +63,10 @@ def test_sample_channel_matched_cac_and_grid(sample, spark):
     assert {m: r["CAC"] for m, r in matched.items()} == {
         "2023-01": 400.0, "2023-02": 600.0, "2023-03": 185.0, "2023-04": 850.0, "2023-05": 1100.0
     }
-    grid = _by(ltv.ltv_cumulative_matrix_observed(revenue, counts))
+    grid = _by(ltv.ltv_cumulative_matrix_observed(revenue))
     assert [c for c in grid["2023-01"] if c.startswith("m")] == ["m0", "m1", "m3"]
     assert math.isclose(grid["2023-01"]["m0"], 49.495) and math.isclose(grid["2023-01"]["m3"], 68.995)
-    latest = _by(summary.ltv_latest_vs_cac(ltv.ltv_by_cohort(revenue, counts), counts, spend))
+    latest = _by(summary.ltv_latest_vs_cac(revenue, spend))
     assert latest["2023-01"]["ltv_latest_non_cumulative"] == 10.0
 
 
@@ -107,25 +108,25 @@ def test_edge_cac_variants(edge):
 def test_edge_ltv_and_summaries(edge):
     orders, spend = edge
     revenue, counts = _inputs(orders)
-    s = _by(summary.summary_cumulative(revenue, counts, spend))
+    s = _by(summary.summary_cumulative(revenue, spend))
     assert set(s) == {"2022-12", "2023-02", "2023-03", "2023-05"}
     assert s["2022-12"]["LTV_latest_cumulative"] == 20.5
     assert math.isclose(s["2022-12"]["LTV_to_CAC"], 0.3416666666666667, rel_tol=1e-12)
     assert s["2023-03"]["LTV_to_CAC"] is None and s["2023-05"]["LTV_latest_cumulative"] is None
-    latest = _by(summary.ltv_latest_vs_cac(ltv.ltv_by_cohort(revenue, counts), counts, spend))
+    latest = _by(summary.ltv_latest_vs_cac(revenue, spend))
     assert latest["2022-12"]["ltv_latest_non_cumulative"] == -2.0
-    grid = _by(ltv.ltv_cumulative_matrix(revenue, counts, [0, 1, 3]))
+    grid = _by(ltv.ltv_cumulative_matrix(revenue, [0, 1, 3]))
     assert (grid["2022-12"]["m0"], grid["2022-12"]["m1"], grid["2022-12"]["m3"]) == (20.0, 22.5, 20.5)
     assert (grid["2023-05"]["m0"], grid["2023-05"]["m3"]) == (0.0, 0.0)
-    report = _by(summary.report_summary(revenue, counts, spend))
+    report = _by(summary.report_summary(revenue, spend))
     assert report["2023-05"]["LTV_to_CAC"] == 0.0 and report["2023-02"]["LTV_to_CAC"] is None
-    inf = _by(summary.report_summary(revenue, counts, spend, zero_cac="inf"))
+    inf = _by(summary.report_summary(revenue, spend, zero_cac="inf"))
     assert inf["2023-02"]["LTV_to_CAC"] == math.inf and inf["2023-03"]["LTV_to_CAC"] == math.inf
 
 
 def test_results_do_not_depend_on_partitioning(edge):
     orders, spend = edge
-    base = sorted(map(tuple, summary.summary_cumulative(*_inputs(orders), spend).collect()))
+    base = sorted(map(tuple, summary.summary_cumulative(_inputs(orders)[0], spend).collect()))
     for n in (1, 3, 7):
         shuffled = orders.repartition(n)
-        assert sorted(map(tuple, summary.summary_cumulative(*_inputs(shuffled), spend).collect())) == base
+        assert sorted(map(tuple, summary.summary_cumulative(_inputs(shuffled)[0], spend).collect())) == base

@@ -75,8 +75,7 @@ def test_sql_views_are_published(spark, scratch):
 
 def test_summary_csv_is_one_sorted_file(spark, scratch):
     orders, spend = edge_orders(spark), edge_spend(spark)
-    months = cohorts.customer_months(orders)
-    s = summary.summary_cumulative(cohorts.cohort_revenue(orders, months), cohorts.acquisition_counts(orders, months), spend)
+    s = summary.summary_cumulative(cohorts.cohort_ages(orders), spend)
     out = os.path.join(scratch, "summary_csv")
     back = report.write_summary_csv(s, out)
     parts = [f for f in os.listdir(out) if f.endswith(".csv")]
@@ -89,8 +88,7 @@ def test_summary_csv_is_one_sorted_file(spark, scratch):
 
 def test_snapshots_replace_only_their_date(spark, scratch):
     orders, spend = edge_orders(spark), edge_spend(spark)
-    months = cohorts.customer_months(orders)
-    s = summary.summary_cumulative(cohorts.cohort_revenue(orders, months), cohorts.acquisition_counts(orders, months), spend)
+    s = summary.summary_cumulative(cohorts.cohort_ages(orders), spend)
     table = os.path.join(scratch, "snapshots")
     report.append_snapshot(s, dt.date(2024, 1, 1), table)
     report.append_snapshot(s, dt.date(2024, 2, 1), table)
@@ -121,8 +119,7 @@ def test_report_job_from_csv_files(spark, scratch):
     spend.select([F.col(c).cast("string") for c in spend.columns]).coalesce(1).write.option("header", True).csv(s_path)
     out = os.path.join(scratch, "report")
     result = report.run_cohort_report(spark, o_path, s_path, out)
-    months = cohorts.customer_months(orders)
-    expected = summary.report_summary(cohorts.cohort_revenue(orders, months), cohorts.acquisition_counts(orders, months), spend)
+    expected = summary.report_summary(cohorts.cohort_ages(orders), spend)
     assert _bag(result) == _bag(expected)
     grid = report.read_report_table(spark, out, "LTV_cumulative")
     assert [c for c in grid.columns if c.startswith("m")] == ["m0", "m1", "m3"]  # no order at age 2

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortscope.functions.dates import MICROS_PER_DAY, days_between, micros_between
 from cohortscope.functions.numbers import ratio
 from cohortscope.operators.cohorts import cohort_orders, customer_months
-from cohortscope.operators.ranking import value_ranks
+from cohortscope.operators.ranking import lower_median, value_ranks
 
 
 def second_orders(orders: DataFrame) -> DataFrame:
@@ -40,13 +40,20 @@ def repeat_rate_by_cohort(orders: DataFrame, windows: tuple[int, ...] = (30, 90,
 
 
 def time_to_second_order(orders: DataFrame) -> DataFrame:
-    """Per cohort: customers with a second order, and the lower median and mean days it took."""
+    """Per cohort: customers with a second order, and the lower median and mean days it took.
+
+    The median is exact and distributed (:func:`~cohortscope.operators.ranking.lower_median`):
+    no cohort's gaps are gathered in one buffer.
+    """
     seconds = second_orders(orders).where(F.col("second_order_date").isNotNull())
-    gaps = seconds.withColumn("gap_days", days_between("first_order_date", "second_order_date"))
-    return gaps.groupBy("cohort_month").agg(
-        F.count(F.lit(1)).alias("customers_with_second"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY gap_days)").alias("median_gap_days"),
-        F.avg("gap_days").alias("mean_gap_days"),
+    gaps = seconds.select("cohort_month", days_between("first_order_date", "second_order_date").alias("gap_days"))
+    stats = gaps.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("customers_with_second"), F.avg("gap_days").alias("mean_gap_days")
+    )
+    medians = lower_median(gaps, "gap_days", ("cohort_month",))
+    # Both sides have one row per cohort month.
+    return stats.join(F.broadcast(medians), "cohort_month", "left").select(
+        "cohort_month", "customers_with_second", F.col("median_gap_days"), "mean_gap_days"
     )
 
 
@@ -84,13 +91,30 @@ def rfm_scores(orders: DataFrame, as_of: str = "2025-01-01 00:00:00") -> DataFra
         F.floor(micros_between("_last", cutoff) / F.lit(MICROS_PER_DAY)).cast("long").alias("recency_days"),
         "frequency",
         "monetary",
-    ).withColumn("_recency_order", -F.col("recency_days"))
-    scored = measures
-    for value, score in (("_recency_order", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")):
-        ranks, n = value_ranks(measures, value, "_r")
-        bucket = F.floor(F.lit(5) * (F.col("_r") - 1) / F.lit(max(n, 1))).cast("int") + 1
-        scored = scored.join(ranks.select(value, bucket.alias(score)), value, "left")
-    return scored.select(
+    )
+    # One long table of (customer, measure, value) so all three are ranked in one pass.
+    exact = "decimal(38,4)"
+    long = measures.select(
+        "customer_id",
+        F.explode(
+            F.array(
+                F.struct(F.lit("r").alias("measure"), (-F.col("recency_days")).cast(exact).alias("value")),
+                F.struct(F.lit("f").alias("measure"), F.col("frequency").cast(exact).alias("value")),
+                F.struct(F.lit("m").alias("measure"), F.col("monetary").cast(exact).alias("value")),
+            )
+        ).alias("_m"),
+    ).select("customer_id", "_m.measure", "_m.value")
+    ranks = value_ranks(long, "value", ("measure",), "_r")
+    score = (F.floor(F.lit(5) * (F.col("_r") - 1) / F.col("group_rows")) + 1).cast("int")
+    scored = long.join(ranks.select("measure", "value", score.alias("_score")), ["measure", "value"])
+    measure = F.col("measure")
+    wide = scored.groupBy("customer_id").agg(
+        F.max(F.when(measure == "r", -F.col("value"))).cast("long").alias("recency_days"),
+        F.max(F.when(measure == "f", F.col("value"))).cast("long").alias("frequency"),
+        F.max(F.when(measure == "m", F.col("value"))).cast("decimal(28,4)").alias("monetary"),
+        *[F.max(F.when(measure == m, F.col("_score"))).alias(f"{m}_score") for m in ("r", "f", "m")],
+    )
+    return wide.select(
         "customer_id",
         "recency_days",
         "frequency",

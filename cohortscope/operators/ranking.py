@@ -1,44 +1,74 @@
-"""Exact ranks over a whole table without a single-partition window.
+"""Exact ranks and order statistics without a single-partition window.
 
-A global ``rank()`` window moves every row into one task.  Instead, the
+A global ``rank()`` window moves every row of a group into one task.  Instead,
 distinct values are counted (a map-side-combined aggregation), range
-partitioned so each partition holds a contiguous run of values, and each value
-gets ``1 + (rows in earlier partitions) + (rows with smaller values earlier in
-its partition)``.  Only one total per partition reaches the driver.
+partitioned so each partition holds a contiguous run of ``(group, value)``, and
+each value gets ``1 + (rows of its group in earlier partitions) + (rows with
+smaller values earlier in its partition)``.  Only one total per partition and
+group reaches the driver.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def value_ranks(df: DataFrame, value: str, rank_col: str = "rank") -> tuple[DataFrame, int]:
-    """Rank of every distinct ``value`` (ties share the smallest rank), and the row count.
+def value_ranks(df: DataFrame, value: str, by: tuple[str, ...] = (), rank_col: str = "rank") -> DataFrame:
+    """Rank of every distinct ``value`` within its ``by`` group; ties share the smallest rank.
 
-    Returns ``(ranks, n)`` where ``ranks`` has columns ``value, rank_col``; the
-    rank of a value is one plus the number of rows with a strictly smaller value.
-    NULL values are not ranked.
+    Returns one row per distinct ``(by..., value)`` with ``rank_col`` (one plus
+    the rows of the group with a strictly smaller value), ``rows`` (rows with
+    this value) and ``group_rows`` (rows of the group).  NULL values are not
+    ranked.  The range-partitioned histogram is checkpointed so its partition
+    boundaries are fixed for both passes over it.
     """
     spark = df.sparkSession
-    hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = hist.repartitionByRange(F.col(value)).withColumn("_pid", F.spark_partition_id())
-    # Freeze the range boundaries so both uses below see the same partitions.
-    ranged = ranged.checkpoint(eager=True)
-    totals = sorted((int(r["_pid"]), int(r["_t"])) for r in ranged.groupBy("_pid").agg(F.sum("_n").alias("_t")).collect())
-    offsets, running = [], 0
-    for pid, total in totals:
-        offsets.append((pid, running))
-        running += total
-    schema = T.StructType([T.StructField("_pid", T.IntegerType()), T.StructField("_offset", T.LongType())])
+    keys = [*by, value]
+    hist = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    ranged = hist.repartitionByRange(*[F.col(k) for k in keys]).withColumn("_pid", F.spark_partition_id())
+    # Persist so writing the checkpoint does not compute the histogram a second time.
+    staged = ranged.persist()
+    ranged = staged.checkpoint(eager=True)
+    staged.unpersist()
+    totals = ranged.groupBy(*by, "_pid").agg(F.sum("rows").alias("_t")).collect()
+    per_group: dict[tuple, list[tuple[int, int]]] = defaultdict(list)
+    for r in totals:
+        per_group[tuple(r[k] for k in by)].append((int(r["_pid"]), int(r["_t"])))
+    offsets = []
+    for group, parts in per_group.items():
+        running, total = 0, sum(t for _, t in parts)
+        for pid, t in sorted(parts):
+            offsets.append((*group, pid, running, total))
+            running += t
+    by_fields = [f for f in ranged.schema.fields if f.name in by]
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType) for f in by_fields]
+        + [
+            T.StructField("_pid", T.IntegerType()),
+            T.StructField("_offset", T.LongType()),
+            T.StructField("group_rows", T.LongType()),
+        ]
+    )
     offset_df = spark.createDataFrame(offsets, schema)
-    before = F.sum("_n").over(
-        Window.partitionBy("_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.sum("rows").over(
+        Window.partitionBy("_pid", *by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    join_keys = [ranged[k].eqNullSafe(offset_df[k]) for k in by] + [ranged["_pid"] == offset_df["_pid"]]
+    joined = ranged.join(F.broadcast(offset_df), join_keys).select(
+        *[ranged[k] for k in keys], ranged["rows"], ranged["_pid"], offset_df["_offset"], offset_df["group_rows"]
     )
-    ranks = (
-        ranged.join(F.broadcast(offset_df), "_pid")
-        .withColumn(rank_col, (F.lit(1) + F.col("_offset") + F.coalesce(before, F.lit(0))).cast("long"))
-        .select(value, rank_col)
+    return joined.withColumn(rank_col, (F.lit(1) + F.col("_offset") + F.coalesce(before, F.lit(0))).cast("long")).select(
+        *keys, rank_col, "rows", "group_rows"
     )
-    return ranks, running
+
+
+def lower_median(df: DataFrame, value: str, by: tuple[str, ...]) -> DataFrame:
+    """Exact lower median (the ``ceil(n/2)``-th smallest value) of ``value`` per ``by`` group."""
+    ranks = value_ranks(df, value, by, "_rank")
+    k = F.ceil(F.col("group_rows") / F.lit(2))
+    hit = (F.col("_rank") <= k) & (k <= F.col("_rank") + F.col("rows") - 1)
+    return ranks.where(hit).select(*by, F.col(value).alias(f"median_{value}"))

@@ -12,9 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def month_key(spend: DataFrame) -> DataFrame:
+    """Spend with ``month`` as text: a DATE or TIMESTAMP month is written ``yyyy-MM`` so it can match cohorts."""
+    dtype = dict(spend.dtypes).get("month")
+    if dtype in ("date", "timestamp", "timestamp_ntz"):
+        return spend.withColumn("month", F.date_format("month", "yyyy-MM"))
+    return spend
+
+
 def spend_by_month(spend: DataFrame) -> DataFrame:
     """Spend summed over channels and campaigns per month text (``cohort_month, spend_total``)."""
-    return spend.groupBy(F.col("month").alias("cohort_month")).agg(F.sum("spend").alias("spend_total"))
+    return month_key(spend).groupBy(F.col("month").alias("cohort_month")).agg(F.sum("spend").alias("spend_total"))
 
 
 def spend_by_channel_month(spend: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortscope.operators import cac, cohorts, ltv, summary
 from tests.fixtures import edge_orders, edge_spend, sample_orders, sample_spend
@@ -130,3 +131,21 @@ def test_results_do_not_depend_on_partitioning(edge):
     for n in (1, 3, 7):
         shuffled = orders.repartition(n)
         assert sorted(map(tuple, summary.summary_cumulative(_inputs(shuffled)[0], spend).collect())) == base
+
+
+def test_date_typed_spend_months_match_cohorts(sample, spark):
+    orders, spend = sample
+    dated = spend.withColumn("month", F.to_date(F.concat("month", F.lit("-01"))))
+    ages = cohorts.cohort_ages(orders)
+    text = _by(summary.summary_cumulative(ages, spend))
+    as_dates = _by(summary.summary_cumulative(ages, dated))
+    assert text == as_dates
+
+
+def test_empty_input_gives_empty_typed_results(spark, sample):
+    orders, spend = sample
+    empty = orders.limit(0)
+    ages = cohorts.cohort_ages(empty)
+    assert summary.summary_cumulative(ages, spend).count() == 0
+    assert summary.report_summary(ages, spend).columns == ["cohort_month", "LTV_latest", "CAC", "LTV_to_CAC"]
+    assert ltv.ltv_cumulative_matrix_observed(ages).count() == 0

@@ -32,9 +32,10 @@ class _Inputs:
     def firsts(self) -> DataFrame:
         return cohorts.first_orders(self.orders)
 
-    def latest_order_month(self) -> str | None:
-        """The last non-NULL order month (one value)."""
-        row = self.orders.agg(F.max("order_date").alias("m")).collect()[0]
+    def latest_order_month(self, known_customers_only: bool = False) -> str | None:
+        """The last non-NULL order month (one value), optionally over orders with a customer only."""
+        orders = self.orders.where(F.col("customer_id").isNotNull()) if known_customers_only else self.orders
+        row = orders.agg(F.max("order_date").alias("m")).collect()[0]
         return None if row["m"] is None else row["m"].strftime("%Y-%m")
 
 
@@ -130,7 +131,12 @@ def unmatched_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_media_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean, _rejected = spend.clean_media_spend(read_spend(spark, tables_dir, with_campaign=True))
+    from cohortscope.plans.ingest import write_clean_spend
+    from cohortscope.plans.storage import job_dir
+
+    clean, _quarantine = write_clean_spend(
+        read_spend(spark, tables_dir, with_campaign=True), job_dir(spark, "clean_spend", tables_dir)
+    )
     return clean
 
 
@@ -214,7 +220,7 @@ def contribution_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ltv_projection_chain_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _Inputs(spark, tables_dir)
-    return ltv.ltv_projection_chain_ladder(i.ages, i.latest_order_month(), horizon=24)
+    return ltv.ltv_projection_chain_ladder(i.ages, i.latest_order_month(known_customers_only=True), horizon=24)
 
 
 # --- summaries --------------------------------------------------------------------------------
@@ -330,7 +336,10 @@ def column_length_profile_approx(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def ingest_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    accepted, _rejected = feed.ingest_order_feed(read_feed(spark, tables_dir))
+    from cohortscope.plans.ingest import write_ingested_feed
+    from cohortscope.plans.storage import job_dir
+
+    accepted, _quarantine = write_ingested_feed(read_feed(spark, tables_dir), job_dir(spark, "ingest", tables_dir))
     return accepted
 
 

@@ -123,3 +123,20 @@ def test_report_job_from_csv_files(spark, scratch):
     assert _bag(result) == _bag(expected)
     grid = report.read_report_table(spark, out, "LTV_cumulative")
     assert [c for c in grid.columns if c.startswith("m")] == ["m0", "m1", "m3"]  # no order at age 2
+
+
+def test_ingest_keeps_every_line_once(spark, scratch):
+    from cohortscope.plans.ingest import write_clean_spend, write_ingested_feed
+    from cohortscope.sources.tables import read_feed, read_spend
+    from tests.conftest import data_dir
+
+    lines = read_feed(spark, data_dir("odd"))
+    accepted, quarantine = write_ingested_feed(lines, os.path.join(scratch, "feed"))
+    assert accepted.count() + quarantine.count() == lines.count()
+    assert set(r["reason"] for r in quarantine.select("reason").distinct().collect()) <= {
+        "header", "bad_order_id", "bad_order_date", "bad_revenue"
+    }
+    spend = read_spend(spark, data_dir("odd"), with_campaign=True)
+    clean, rejected = write_clean_spend(spend, os.path.join(scratch, "spend"))
+    assert rejected.where(F.col("reason").isNull()).count() == 0
+    assert clean.where(~F.col("month").rlike(r"^\d{4}-(0[1-9]|1[0-2])$")).count() == 0

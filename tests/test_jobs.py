@@ -140,3 +140,13 @@ def test_ingest_keeps_every_line_once(spark, scratch):
     clean, rejected = write_clean_spend(spend, os.path.join(scratch, "spend"))
     assert rejected.where(F.col("reason").isNull()).count() == 0
     assert clean.where(~F.col("month").rlike(r"^\d{4}-(0[1-9]|1[0-2])$")).count() == 0
+
+
+def test_notebook_report_and_sql_views_equal_their_metrics(spark, scratch):
+    orders, spend = edge_orders(spark), edge_spend(spark)
+    ages = cohorts.cohort_ages(orders)
+    notebook = report.run_notebook_report(orders, spend, os.path.join(scratch, "notebook"))
+    assert _bag(notebook) == _bag(summary.summary_channel_matched(ages, cohorts.first_orders(orders), spend))
+    assert spark.read.parquet(os.path.join(scratch, "notebook", "preview")).count() == 10
+    views = mart.publish_sql_views(orders, spend, os.path.join(scratch, "sql"))
+    assert _bag(views) == _bag(summary.summary_cumulative(ages, spend))

@@ -45,15 +45,22 @@ _REVENUE_SHAPE = r"^-?\d+(\.\d{1,4})?$"
 
 
 def _parsed_date(text: Column) -> Column:
+    """The time named by a trimmed date text of ``_DATE_SHAPE``, else NULL.
+
+    One regular-expression test checks the shape; the shape fixes where each
+    field sits, so the fields are then cut out by position (a time part is
+    present exactly when the text is at least 19 characters long).
+    """
     t = F.trim(text)
-    part = [F.regexp_extract(t, _DATE_SHAPE, i) for i in range(1, 7)]
-    has_time = part[3] != ""
-    hour = F.when(has_time, part[3].try_cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part[4].try_cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part[5].try_cast("int")).otherwise(F.lit(0))
-    made = F.try_make_timestamp_ntz(
-        part[0].try_cast("int"), part[1].try_cast("int"), part[2].try_cast("int"), hour, minute, second
-    )
+
+    def field(pos: int, size: int) -> Column:
+        return F.substring(t, pos, size).try_cast("int")
+
+    has_time = F.length(t) >= 19
+    hour = F.when(has_time, field(12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_time, field(15, 2)).otherwise(F.lit(0))
+    second = F.when(has_time, field(18, 2)).otherwise(F.lit(0))
+    made = F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), hour, minute, second)
     return F.when(t.rlike(_DATE_SHAPE), made)
 
 
@@ -156,26 +163,25 @@ def dedupe_order_feed(accepted: DataFrame) -> DataFrame:
 
     Both steps are ``min``/``max`` over a struct whose first field is the
     ordering, so they are aggregations with map-side combining rather than
-    windows, and the result does not depend on row order.
+    windows, and the result does not depend on row order.  The second step is
+    keyed by the order id, or by the delivery itself when there is none (such
+    a group holds exactly one delivery), so the lines are read and validated
+    once and no union of two branches is needed.
     """
     values = ("order_id", "order_date", "customer_id", "channel", "revenue")
     first = accepted.groupBy("file_name", "line_no").agg(
         F.min(F.struct("ingested_at", *values)).alias("_d")
     )
     deliveries = first.select("file_name", "line_no", *[F.col(f"_d.{c}").alias(c) for c in ("ingested_at", *values)])
-    with_id = deliveries.where(F.col("order_id").isNotNull())
-    latest = with_id.groupBy("order_id").agg(
-        F.max(F.struct("ingested_at", "file_name", "line_no", "order_date", "customer_id", "channel", "revenue")).alias("_v")
-    )
-    current = latest.select(
-        F.col("_v.file_name").alias("file_name"),
-        F.col("_v.line_no").alias("line_no"),
-        F.col("_v.ingested_at").alias("ingested_at"),
-        "order_id",
-        *[F.col(f"_v.{c}").alias(c) for c in ("order_date", "customer_id", "channel", "revenue")],
+    no_id = F.col("order_id").isNull()
+    latest = deliveries.groupBy(
+        F.col("order_id").alias("_k_order"),
+        F.when(no_id, F.col("file_name")).alias("_k_file"),
+        F.when(no_id, F.col("line_no")).alias("_k_line"),
+    ).agg(
+        F.max(F.struct("ingested_at", "file_name", "line_no", *values)).alias("_v")
     )
-    without_id = deliveries.where(F.col("order_id").isNull()).select(*ACCEPTED_COLUMNS)
-    return current.select(*ACCEPTED_COLUMNS).unionByName(without_id)
+    return latest.select(*[F.col(f"_v.{c}").alias(c) for c in ACCEPTED_COLUMNS])
 
 
 def feed_orders(current: DataFrame) -> DataFrame:

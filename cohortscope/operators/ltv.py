@@ -168,24 +168,44 @@ def contribution_ltv(months: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def ltv_projection_chain_ladder(ages: DataFrame, latest_month: str, horizon: int = 24) -> DataFrame:
+def ltv_projection_chain_ladder(ages: DataFrame, latest_month: str | None = None, horizon: int = 24) -> DataFrame:
     """Project each cohort's cumulative LTV to age ``horizon`` with chain-ladder development factors.
 
-    ``latest_month`` (``yyyy-MM``) is the last month with orders; a cohort's
-    observed age is the month boundaries from its cohort month to it.
+    ``latest_month`` (``yyyy-MM``) is the last month with orders; by default it
+    is the latest month any dated cohort row reaches (cohort month plus age),
+    which is the month of the latest dated order of a known customer.  A
+    cohort's observed age is the month boundaries from its cohort month to it.
     ``R(c, k)`` is the exact revenue of ages ``0..k``; the factor
     ``f_k = sum R(c, k+1) / sum R(c, k)`` runs over cohorts observed to at least
     ``k + 1`` (1 when there are none or the sum is 0).  The projection
     multiplies the observed value by ``f_k`` for ``k`` from the observed age to
-    ``horizon - 1``.  Every table here is cohort x age sized; only the
-    ``horizon`` factors reach the driver.
+    ``horizon - 1``.
+
+    Every table here is cohort x age sized and the factors are a table of at
+    most ``horizon`` rows joined back by age; nothing reaches the driver.
+    ``ages`` is checkpointed first because several branches read it, so the
+    order history behind it is read once.
     """
     from cohortscope.functions.dates import month_text_index
-
+    from cohortscope.functions.frames import checkpointed
+
+    ages = checkpointed(ages)
+    base = _dated_cohorts(ages).where(F.col("new_customers") > 0)
+    if latest_month is None:
+        # One window over the cohort x age rows (bounded by the calendar, not by orders).
+        reached = month_text_index("cohort_month") + F.col("months_since_cohort")
+        latest = F.max(reached).over(Window.partitionBy())
+    else:
+        latest = month_text_index(F.lit(latest_month))
     sized = (
-        _dated_cohorts(ages).where(F.col("new_customers") > 0).select("cohort_month", "new_customers").distinct()
-    ).withColumn(
-        "observed_age", (month_text_index(F.lit(latest_month)) - month_text_index("cohort_month")).cast("long")
+        base.withColumn("_latest", latest)
+        .groupBy("cohort_month", "new_customers")
+        .agg(F.max("_latest").alias("_latest"))
+        .select(
+            "cohort_month",
+            "new_customers",
+            (F.col("_latest") - month_text_index("cohort_month")).cast("long").alias("observed_age"),
+        )
     )
     dense = sized.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(horizon))))
     dated = ages.where(F.col("months_since_cohort").isNotNull()).select("cohort_month", "months_since_cohort", "revenue")
@@ -201,18 +221,21 @@ def ltv_projection_chain_ladder(ages: DataFrame, latest_month: str, horizon: int
     )
     nxt = cum.select("cohort_month", (F.col("k") - 1).alias("k"), F.col("R").alias("R_next"))
     pairs = cum.join(nxt, ["cohort_month", "k"]).where((F.col("k") < horizon) & (F.col("observed_age") >= F.col("k") + 1))
-    sums = pairs.groupBy("k").agg(F.sum("R_next").alias("_num"), F.sum("R").alias("_den"))
-    found = {int(r["k"]): r["f"] for r in sums.select("k", ratio("_num", "_den").alias("f")).collect()}
-    factors = [float(found[k]) if found.get(k) is not None else 1.0 for k in range(horizon)]
-
+    factors = pairs.groupBy("k").agg(ratio(F.sum("R_next"), F.sum("R")).alias("f"))
+    # Ages from the observed one to horizon - 1, each with its factor (1 when none was found).
+    steps = sized.select(
+        "cohort_month", "observed_age", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("k")
+    ).where(F.col("k") >= F.col("observed_age"))
+    growth = (
+        steps.join(F.broadcast(factors), "k", "left")
+        .groupBy("cohort_month")
+        .agg(F.product(F.coalesce(F.col("f"), F.lit(1.0))).alias("_growth"))
+    )
     at_observed = cum.where(F.col("k") == F.least(F.col("observed_age"), F.lit(horizon)))
-    growth = F.lit(1.0)
-    for k, f in enumerate(factors):
-        growth = growth * F.when(F.col("observed_age") <= k, F.lit(f)).otherwise(F.lit(1.0))
     ltv_observed = ratio("R", "new_customers")
-    return at_observed.select(
+    return at_observed.join(growth, "cohort_month", "left").select(
         "cohort_month",
         "observed_age",
         ltv_observed.alias("ltv_observed"),
-        (ltv_observed * growth).alias("ltv_projected_24"),
+        (ltv_observed * F.coalesce(F.col("_growth"), F.lit(1.0))).alias("ltv_projected_24"),
     )

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortscope.functions.frames import checkpointed
+
 
 def value_ranks(df: DataFrame, value: str, by: tuple[str, ...] = (), rank_col: str = "rank") -> DataFrame:
     """Rank of every distinct ``value`` within its ``by`` group; ties share the smallest rank.
@@ -29,11 +31,7 @@ def value_ranks(df: DataFrame, value: str, by: tuple[str, ...] = (), rank_col: s
     spark = df.sparkSession
     keys = [*by, value]
     hist = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    ranged = hist.repartitionByRange(*[F.col(k) for k in keys]).withColumn("_pid", F.spark_partition_id())
-    # Persist so writing the checkpoint does not compute the histogram a second time.
-    staged = ranged.persist()
-    ranged = staged.checkpoint(eager=True)
-    staged.unpersist()
+    ranged = checkpointed(hist.repartitionByRange(*[F.col(k) for k in keys]).withColumn("_pid", F.spark_partition_id()))
     totals = ranged.groupBy(*by, "_pid").agg(F.sum("rows").alias("_t")).collect()
     per_group: dict[tuple, list[tuple[int, int]]] = defaultdict(list)
     for r in totals:

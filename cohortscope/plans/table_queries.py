@@ -170,8 +170,8 @@ def cac_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def blended_vs_matched_cac(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _Inputs(spark, tables_dir)
-    return cac.blended_vs_matched_cac(i.counts, i.firsts, i.spend)
+    orders = read_orders(spark, tables_dir)
+    return cac.blended_vs_matched_cac(cohorts.first_orders(orders), read_spend(spark, tables_dir))
 
 
 # --- LTV --------------------------------------------------------------------------------------
@@ -220,7 +220,7 @@ def contribution_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ltv_projection_chain_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _Inputs(spark, tables_dir)
-    return ltv.ltv_projection_chain_ladder(i.ages, i.latest_order_month(known_customers_only=True), horizon=24)
+    return ltv.ltv_projection_chain_ladder(i.ages, horizon=24)
 
 
 # --- summaries --------------------------------------------------------------------------------

@@ -147,24 +147,48 @@ def ltv_cumulative_by_channel(months: DataFrame) -> DataFrame:
     )
 
 
-def contribution_ltv(months: DataFrame, counts: DataFrame) -> DataFrame:
-    """Running contribution value (revenue minus cost) per cohort and age over the original size.
+def contribution_ages(months: DataFrame) -> DataFrame:
+    """Per dated cohort and age: known customers' contribution and the cohort's size.
 
     ``months`` is :func:`~cohortscope.operators.cohorts.customer_months` with
-    ``with_contribution=True``; an order whose revenue or cost is NULL adds nothing.
+    ``with_contribution=True``.  Columns: ``cohort_month, months_since_cohort,
+    contribution, new_customers``; only (cohort, age) pairs with a known
+    customer are kept.  Size and contribution come from one aggregation and a
+    window over each cohort's ages, so one read of the orders serves both.
     """
-    per_age = (
-        months.where(F.col("customer_id").isNotNull())
+    known = F.col("customer_id").isNotNull()
+    stats = (
+        months.where(F.col("cohort_month").isNotNull())
         .groupBy("cohort_month", "months_since_cohort")
-        .agg(F.sum("contribution").alias("contribution"))
+        .agg(
+            F.sum(F.when(known, F.col("contribution"))).alias("contribution"),
+            F.count(F.when(known, True)).alias("_known_rows"),
+            F.count(F.when(F.col("order_month").eqNullSafe(F.col("cohort_month")), F.col("customer_id"))).alias("_new"),
+        )
     )
-    # ``counts`` has one row per cohort month: bounded by the calendar.
-    joined = per_age.join(F.broadcast(counts.select("cohort_month", "new_customers")), "cohort_month", "inner")
+    # The window spans one cohort's ages: bounded by the calendar.
+    size = F.sum("_new").over(Window.partitionBy("cohort_month")).cast("long")
+    return (
+        stats.withColumn("new_customers", size)
+        .where(F.col("_known_rows") > 0)
+        .select("cohort_month", "months_since_cohort", "contribution", "new_customers")
+    )
+
+
+def contribution_ltv(months: DataFrame) -> DataFrame:
+    """Running contribution value (revenue minus cost) per cohort and age over the original size.
+
+    ``months`` is :func:`~cohortscope.operators.cohorts.customer_months` with
+    ``with_contribution=True``; an order whose revenue or cost is NULL adds
+    nothing.  Columns: ``cohort_month, months_since_cohort,
+    contribution_cumulative, new_customers``.
+    """
     running = F.sum("contribution").over(_running("months_since_cohort", "cohort_month"))
-    return joined.select(
+    return contribution_ages(months).select(
         "cohort_month",
         "months_since_cohort",
         ratio(running, "new_customers").alias("contribution_cumulative"),
+        "new_customers",
     )
 
 

@@ -162,17 +162,18 @@ def months_to_breakeven(ages: DataFrame, spend: DataFrame) -> DataFrame:
     )
 
 
-def contribution_payback(contribution: DataFrame, counts: DataFrame, spend: DataFrame) -> DataFrame:
+def contribution_payback(contribution: DataFrame, spend: DataFrame) -> DataFrame:
     """Latest contribution value against blended CAC, and the payback age in months.
 
-    ``contribution`` is :func:`~cohortscope.operators.ltv.contribution_ltv`.
+    ``contribution`` is :func:`~cohortscope.operators.ltv.contribution_ltv`,
+    which carries each cohort's size, so CAC needs only the month's spend.
     """
-    cac = cac_by_cohort(counts, spend).select("cohort_month", "CAC")
-    dated = _cohort_join(contribution.where(F.col("months_since_cohort").isNotNull()), cac)
-    paid = F.when(F.col("contribution_cumulative") >= F.col("CAC"), F.col("months_since_cohort"))
+    dated = _with_month_spend(contribution.where(F.col("months_since_cohort").isNotNull()), spend)
+    cac = ratio("_spend", "new_customers")
+    paid = F.when(F.col("contribution_cumulative") >= cac, F.col("months_since_cohort"))
     agg = dated.groupBy("cohort_month").agg(
         F.max_by("contribution_cumulative", "months_since_cohort").alias("contribution_latest"),
-        F.first("CAC").alias("CAC"),
+        F.first(cac).alias("CAC"),
         F.min(paid).alias("payback_age"),
     )
     return agg.select(

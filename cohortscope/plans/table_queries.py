@@ -215,7 +215,7 @@ def ltv_cumulative_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame
 def contribution_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = read_orders(spark, tables_dir, with_cost=True)
     months = cohorts.customer_months(orders, with_contribution=True)
-    return ltv.contribution_ltv(months, cohorts.acquisition_counts(orders, months))
+    return ltv.contribution_ltv(months).select("cohort_month", "months_since_cohort", "contribution_cumulative")
 
 
 def ltv_projection_chain_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,8 +282,7 @@ def summary_at_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contribution_payback(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = read_orders(spark, tables_dir, with_cost=True)
     months = cohorts.customer_months(orders, with_contribution=True)
-    counts = cohorts.acquisition_counts(orders, months)
-    return summary.contribution_payback(ltv.contribution_ltv(months, counts), counts, read_spend(spark, tables_dir))
+    return summary.contribution_payback(ltv.contribution_ltv(months), read_spend(spark, tables_dir))
 
 
 # --- behaviour --------------------------------------------------------------------------------

@@ -114,36 +114,46 @@ def ltv_at_age(ages: DataFrame, age: int, uplift: float = 0.10) -> DataFrame:
     )
 
 
-def ltv_cumulative_by_channel(months: DataFrame) -> DataFrame:
-    """Running LTV per (cohort_month, acquisition_channel, months_since_cohort).
+def channel_ages(months: DataFrame) -> DataFrame:
+    """Per dated (cohort_month, acquisition_channel, months_since_cohort): running revenue and group size.
 
     ``months`` is :func:`~cohortscope.operators.cohorts.customer_months` with the
-    acquisition channel.  The divisor is the customers acquired in that cohort
-    through that channel.
+    acquisition channel; only known customers count.  Columns: the three keys,
+    ``revenue_cumulative`` (exact, 0 when all NULL) and ``new_customers`` (the
+    customers acquired in that cohort through that channel).  A customer's
+    first month is age 0 of its cohort, so the size is counted in the same
+    aggregation as the revenue and spread over the group's ages by a window:
+    one read of the orders serves both.
     """
-    known = months.where(F.col("customer_id").isNotNull())
-    sizes = (
-        known.where(F.col("order_month").eqNullSafe(F.col("cohort_month")))
-        .groupBy("cohort_month", "acquisition_channel")
-        .agg(F.count(F.lit(1)).alias("_customers"))
+    known = months.where(
+        F.col("customer_id").isNotNull() & F.col("cohort_month").isNotNull() & F.col("months_since_cohort").isNotNull()
     )
-    per_age = (
-        known.where(F.col("cohort_month").isNotNull() & F.col("months_since_cohort").isNotNull())
-        .groupBy("cohort_month", "acquisition_channel", "months_since_cohort")
-        .agg(F.sum("revenue").alias("_revenue"))
+    keys = ["cohort_month", "acquisition_channel"]
+    per_age = known.groupBy(*keys, "months_since_cohort").agg(
+        F.sum("revenue").alias("_revenue"),
+        F.count(F.when(F.col("order_month") == F.col("cohort_month"), True)).alias("_new"),
     )
     running = F.coalesce(
-        F.sum("_revenue").over(_running("months_since_cohort", "cohort_month", "acquisition_channel")),
+        F.sum("_revenue").over(_running("months_since_cohort", *keys)),
         F.lit(0).cast("decimal(28,4)"),
     )
-    keys = ["cohort_month", "acquisition_channel"]
-    cond = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
-    joined = per_age.withColumn("_running", running).alias("l").join(F.broadcast(sizes).alias("r"), cond, "left")
-    return joined.select(
-        F.col("l.cohort_month").alias("cohort_month"),
-        F.col("l.acquisition_channel").alias("acquisition_channel"),
-        F.col("l.months_since_cohort").alias("months_since_cohort"),
-        ratio(F.col("l._running"), F.col("r._customers")).alias("ltv_cumulative"),
+    # Both windows span one group's ages: bounded by the calendar.
+    size = F.sum("_new").over(Window.partitionBy(*keys)).cast("long")
+    return per_age.select(*keys, "months_since_cohort", running.alias("revenue_cumulative"), size.alias("new_customers"))
+
+
+def ltv_cumulative_by_channel(months: DataFrame) -> DataFrame:
+    """Running LTV per (cohort_month, acquisition_channel, months_since_cohort).
+
+    ``months`` is :func:`~cohortscope.operators.cohorts.customer_months` with the
+    acquisition channel.  The divisor is the customers acquired in that cohort
+    through that channel.
+    """
+    return channel_ages(months).select(
+        "cohort_month",
+        "acquisition_channel",
+        "months_since_cohort",
+        ratio("revenue_cumulative", "new_customers").alias("ltv_cumulative"),
     )
 
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.dates import month_text_index
 from cohortscope.functions.numbers import ratio, ratio_or_infinity
-from cohortscope.operators.cac import cac_by_channel, cac_by_cohort, cac_channel_matched
-from cohortscope.operators.ltv import ltv_cumulative_by_channel
+from cohortscope.operators.cac import cac_by_cohort, cac_channel_matched, channel_spend
+from cohortscope.operators.ltv import channel_ages
 from cohortscope.operators.spend import spend_by_month
 
 
@@ -119,22 +119,27 @@ def summary_channel_matched(ages: DataFrame, firsts: DataFrame, spend: DataFrame
     return per.select("cohort_month", _report_ltv().alias("LTV_latest"), "CAC", divide(_report_ltv(), "CAC").alias("LTV_to_CAC"))
 
 
-def summary_by_channel(months: DataFrame, firsts: DataFrame, spend: DataFrame) -> DataFrame:
-    """Latest cumulative LTV, channel CAC and LTV:CAC per (cohort_month, acquisition_channel)."""
-    running = ltv_cumulative_by_channel(months)
-    latest = running.groupBy("cohort_month", "acquisition_channel").agg(
-        F.max_by("ltv_cumulative", "months_since_cohort").alias("LTV_latest")
-    )
-    cac = cac_by_channel(firsts, spend).select(
-        F.col("cohort_month").alias("_c"), F.col("acquisition_channel").alias("_a"), "CAC"
+def summary_by_channel(months: DataFrame, spend: DataFrame) -> DataFrame:
+    """Latest cumulative LTV, channel CAC and LTV:CAC per (cohort_month, acquisition_channel).
+
+    CAC is the channel's spend in the cohort month (0 when none matches; a NULL
+    channel matches no spend) over the customers it acquired, as in
+    :func:`~cohortscope.operators.cac.cac_by_channel`.  Value and size come from
+    :func:`~cohortscope.operators.ltv.channel_ages`, so the orders are read once.
+    """
+    latest = channel_ages(months).groupBy("cohort_month", "acquisition_channel").agg(
+        F.max_by(ratio("revenue_cumulative", "new_customers"), "months_since_cohort").alias("LTV_latest"),
+        F.max("new_customers").alias("_size"),
     )
-    cond = F.col("cohort_month").eqNullSafe(F.col("_c")) & F.col("acquisition_channel").eqNullSafe(F.col("_a"))
-    return latest.join(F.broadcast(cac), cond, "left").select(
+    # Channel spend has one row per month and channel: bounded by the calendar and channel list.
+    joined = latest.join(F.broadcast(channel_spend(spend)), ["cohort_month", "acquisition_channel"], "left")
+    cac = ratio(F.coalesce(F.col("_channel_spend"), F.lit(0).cast("decimal(28,4)")), "_size")
+    return joined.select(
         "cohort_month",
         "acquisition_channel",
         "LTV_latest",
-        "CAC",
-        ratio("LTV_latest", "CAC").alias("LTV_to_CAC"),
+        cac.alias("CAC"),
+        ratio("LTV_latest", cac).alias("LTV_to_CAC"),
     )
 
 

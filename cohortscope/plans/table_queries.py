@@ -254,7 +254,7 @@ def summary_channel_matched(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summary_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = read_orders(spark, tables_dir)
     months = cohorts.customer_months(orders, with_channel=True)
-    return summary.summary_by_channel(months, cohorts.first_orders(orders), read_spend(spark, tables_dir))
+    return summary.summary_by_channel(months, read_spend(spark, tables_dir))
 
 
 def ltv_cac_series(spark: SparkSession, tables_dir: str) -> DataFrame:

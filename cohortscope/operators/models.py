@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortscope.functions.dates import MICROS_PER_DAY, micros_between
+from cohortscope.functions.frames import checkpointed
 from cohortscope.operators.cohorts import cohort_orders
 
 # --- BG/NBD ------------------------------------------------------------------------------------
@@ -143,7 +144,9 @@ def fit_bgnbd(summary_df: DataFrame, max_iter: int = 60, tol: float = 1e-10) ->
     runs on log-parameters with Levenberg-style damping; each step is one
     distributed evaluation of the likelihood on a small stencil.
     """
-    compressed = summary_df.groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("n")).persist()
+    # Checkpointed, then cached for the many evaluations: a lost executor costs a re-read
+    # of the checkpoint, not a new pass over the orders.
+    compressed = checkpointed(summary_df.groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("n"))).persist()
     try:
         totals = compressed.agg(F.sum("n").alias("n"), F.avg("T").alias("T")).collect()[0]
         customers = int(totals["n"] or 0)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.dates import month_text_index
 from cohortscope.functions.numbers import ratio, ratio_or_infinity
-from cohortscope.operators.cac import cac_by_cohort, cac_channel_matched, channel_spend
+from cohortscope.operators.cac import cac_channel_matched, channel_spend
 from cohortscope.operators.ltv import channel_ages
 from cohortscope.operators.spend import spend_by_month
 

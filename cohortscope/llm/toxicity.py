@@ -95,12 +95,13 @@ def _examples(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, la
     """Text and label of a bounded sample: the first ``most`` labelled rows of each class by a hash of the id."""
     chosen = None
     for value, n in ((1, most), (0, 2 * most)):
-        rows = labels.where(F.col(label_col) == value).select(F.col(id_col).alias("_id"), F.lit(value).alias("toxic"))
+        rows = labels.where(F.col(label_col) == value).select(F.col(id_col).alias("_id"), F.lit(value).alias("_toxic"))
         rows = rows.orderBy(F.xxhash64("_id"), "_id").limit(n)
         chosen = rows if chosen is None else chosen.union(rows)
     return stored(
-        docs.join(F.broadcast(chosen), docs[id_col] == chosen["_id"]).select(F.col(text_col).alias("text"), "toxic")
-        .where(F.col("text").isNotNull()).distinct(),
+        docs.join(F.broadcast(chosen), docs[id_col] == chosen["_id"]).select(
+            docs[text_col].alias("text"), F.col("_toxic").alias("toxic")
+        ).where(F.col("text").isNotNull()).distinct(),
         "toxicity-examples",
     )
 

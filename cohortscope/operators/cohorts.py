@@ -11,7 +11,7 @@ here reduces it with partial (map-side) aggregation before the first shuffle.
 The per-order table (:func:`cohort_orders`) needs one join on ``customer_id``;
 Spark's adaptive execution broadcasts the customer side only when its measured
 size is below the broadcast threshold and splits a hot customer's partition
-(skew join) otherwise.  Cohort metrics skip that join altogether: they roll
+(skew join) otherwise, which is why the customer side is stored first.  Cohort metrics skip that join altogether: they roll
 orders up to one row per customer and month first (:func:`customer_months`),
 so even an account holding a large share of all orders becomes a few dozen rows.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.dates import month_boundaries, month_start, month_text, month_text_index
+from cohortscope.functions.frames import checkpointed
 from cohortscope.functions.numbers import ratio
 
 COHORT_ORDER_COLUMNS = (
@@ -54,6 +55,11 @@ def _first_channel_key(orders_date: Column, order_id: Column, channel: Column) -
     )
 
 
+def _money(value: Column | str, name: str | None = None) -> Column:
+    """A revenue total in the type all metrics return; sums of sums widen it."""
+    return (F.col(value) if isinstance(value, str) else value).cast("decimal(28,4)").alias(name or value)
+
+
 def fact_orders(orders: DataFrame) -> DataFrame:
     """The order fact table: the five order columns plus ``order_month``.
 
@@ -95,8 +101,12 @@ def cohort_orders(orders: DataFrame, firsts: DataFrame | None = None, keep_first
 
     Orders without a customer are left out; repeated rows are kept.  With
     ``keep_first_date`` the customer's ``first_order_date`` is kept as well.
+
+    Unless given, the first orders are computed and checkpointed here: adaptive
+    execution splits a hot customer's partition only if both sides of the join
+    come straight from their shuffle, with no aggregation in between.
     """
-    firsts = first_orders(orders) if firsts is None else firsts
+    firsts = checkpointed(first_orders(orders)) if firsts is None else firsts
     known = orders.where(F.col("customer_id").isNotNull())
     cust = firsts.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "first_order_date", "cohort_month", "acquisition_channel"
@@ -204,7 +214,7 @@ def cohort_revenue(orders: DataFrame, months: DataFrame | None = None) -> DataFr
     and a group whose revenue is all NULL is NULL.  NULL cohort and NULL age
     (undated orders) form their own groups.
     """
-    return cohort_ages(orders, months).select("cohort_month", "months_since_cohort", "revenue")
+    return cohort_ages(orders, months).select("cohort_month", "months_since_cohort", _money("revenue"))
 
 
 def acquisition_counts(orders: DataFrame, months: DataFrame | None = None) -> DataFrame:
@@ -224,7 +234,7 @@ def cohort_calendar_revenue(orders: DataFrame, months: DataFrame | None = None)
     return (
         months.where(F.col("customer_id").isNotNull())
         .groupBy("cohort_month", "order_month")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
+        .agg(_money(F.sum("revenue"), "revenue"), F.sum("orders").alias("orders"))
     )
 
 
@@ -303,15 +313,24 @@ def revenue_by_channel_month(orders: DataFrame) -> DataFrame:
     )
     return per_customer.groupBy("order_month", "channel").agg(
         F.sum("orders").alias("orders"),
-        F.sum("revenue").alias("revenue"),
+        _money(F.sum("revenue"), "revenue"),
         F.count("customer_id").alias("customers"),
     )
 
 
 def earliest_orders(orders: DataFrame, n: int = 10, tagged: DataFrame | None = None) -> DataFrame:
-    """The ``n`` earliest cohort-tagged orders (NULL dates last, ties by order id): the mart preview."""
-    tagged = cohort_orders(orders) if tagged is None else tagged
-    return tagged.orderBy(F.asc_nulls_last("order_date"), F.asc("order_id")).limit(n)
+    """The ``n`` earliest cohort-tagged orders (NULL dates last, ties by order id): the mart preview.
+
+    The orders are picked first, so only their customers' histories are read
+    for the cohort.
+    """
+    order = (F.asc_nulls_last("order_date"), F.asc("order_id"))
+    if tagged is not None:
+        return tagged.orderBy(*order).limit(n)
+    picked = orders.where(F.col("customer_id").isNotNull()).orderBy(*order).limit(n)
+    customers = picked.select("customer_id").distinct()
+    firsts = first_orders(orders.join(F.broadcast(customers), "customer_id", "left_semi"))
+    return cohort_orders(picked, firsts).orderBy(*order)
 
 
 def cohort_revenue_rollup_yearly(orders: DataFrame, months: DataFrame | None = None) -> DataFrame:
@@ -330,7 +349,7 @@ def cohort_revenue_rollup_yearly(orders: DataFrame, months: DataFrame | None = N
         F.grouping_id().alias("_gid"),
     )
     level = F.when(F.col("_gid") == 0, "month").when(F.col("_gid") == 1, "year").otherwise("all")
-    return rolled.select(level.alias("level"), "cohort_year", "cohort_month", "new_customers", "revenue")
+    return rolled.select(level.alias("level"), "cohort_year", "cohort_month", "new_customers", _money("revenue"))
 
 
 def new_customers_approx(orders: DataFrame, rsd: float = 0.01) -> DataFrame:

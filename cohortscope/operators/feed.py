@@ -40,8 +40,8 @@ ACCEPTED_COLUMNS = (
     "revenue",
 )
 
-_DATE_SHAPE = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$"
-_REVENUE_SHAPE = r"^-?\d+(\.\d{1,4})?$"
+_DATE_SHAPE = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):([0-5]\d))?\z"
+_REVENUE_SHAPE = r"^-?\d+(\.\d{1,4})?\z"
 
 
 def _parsed_date(text: Column) -> Column:
@@ -68,7 +68,7 @@ def validate_feed(lines: DataFrame) -> DataFrame:
     """Every feed line with typed values, ``accepted`` and the rejection ``reason`` (NULL when accepted)."""
     missing = {c: is_missing(F.col(c)) for c in FEED_VALUE_COLUMNS}
     order_id = F.when(
-        ~missing["order_id"] & F.trim(F.col("order_id")).rlike(r"^\d+$"),
+        ~missing["order_id"] & F.trim(F.col("order_id")).rlike(r"^\d+\z"),
         F.trim(F.col("order_id")).try_cast(T.LongType()),
     )
     order_date = F.when(~missing["order_date"], _parsed_date(F.col("order_date")))

@@ -1,57 +1,32 @@
 """The order feed as a stream.
 
-Export files land in a folder; :func:`read_feed_stream` reads them as they
-arrive.  Two streaming queries share the source, each with its own checkpoint:
-
-* :func:`run_ingest` validates lines and appends accepted orders and the
-  quarantine, one folder per micro-batch.
-* :func:`run_current_orders` keeps the current version of every feed order in
-  the state store (``applyInPandasWithState``, keyed by order id) and emits a
-  change whenever a line replaces the version that counted: the old version
-  with sign -1 and the new one with sign +1.  A re-delivered line (same file
-  and line number) never replaces anything: every delivery is remembered with
-  its first arrival time, and the winner is the latest first arrival (ties by
-  file name, then line number), so results do not depend on processing order.
-  Each micro-batch stores the change rows and two small delta tables, per
-  order day and per customer and order month.
-
-Every sink writes the micro-batch's folder ``batch_id=N`` with overwrite, so a
-micro-batch replayed after a failure replaces its own output; together with
-the checkpointed offsets and state this gives exactly-once results.  Current
-metrics are sums over the delta tables, whose size follows days and
-customer-months touched, not lines.
+Export files land in a folder.  :func:`run_ingest` validates the lines as they
+arrive and appends accepted orders and the quarantine, one folder per
+micro-batch.  A replayed micro-batch overwrites its own folder, which together
+with the checkpointed offsets gives exactly-once results.
+
+Current metrics fold the accepted lines with the rules of the static feed:
+lines of the same file and line number are one delivery, and the latest
+delivery of an order counts.  A line that comes back in another form, without
+its order id for instance, therefore replaces nothing and counts once, in
+whatever order files arrive.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cohortscope.functions.dates import month_text
 from cohortscope.operators import cohorts
-from cohortscope.operators.feed import ACCEPTED_COLUMNS, accepted_lines, rejected_lines, validate_feed
-from cohortscope.sources.tables import FEED_SCHEMA
-
-CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("sign", T.IntegerType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("ingested_at", T.TimestampNTZType()),
-        T.StructField("order_id", T.LongType()),
-        T.StructField("order_date", T.TimestampNTZType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("channel", T.StringType()),
-        T.StructField("revenue", T.DecimalType(18, 4)),
-    ]
+from cohortscope.operators.feed import (
+    ACCEPTED_COLUMNS,
+    accepted_lines,
+    dedupe_order_feed,
+    feed_orders,
+    rejected_lines,
+    validate_feed,
 )
-STATE_SCHEMA = T.StructType([T.StructField("deliveries", T.StringType())])
+from cohortscope.sources.tables import FEED_SCHEMA
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -96,163 +71,19 @@ def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFra
     return accepted.select(*ACCEPTED_COLUMNS), quarantine.drop("batch_id")
 
 
-def _ts(v) -> str | None:
-    """Fixed-width ISO text of a timestamp, so text order is time order."""
-    return None if v is None or pd.isna(v) else pd.Timestamp(v).strftime("%Y-%m-%dT%H:%M:%S.%f")
-
-
-def _keep_current(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State update for one order: remember deliveries, emit changes of the winning version."""
-    deliveries: dict[str, list] = {}
-    if state.exists:
-        deliveries = json.loads(state.get[0])
-    old = _winner(deliveries)
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            ident = json.dumps([row.file_name, int(row.line_no)])
-            seen = _ts(row.ingested_at)
-            if ident in deliveries and deliveries[ident][0] <= seen:
-                continue
-            deliveries[ident] = [
-                seen,
-                row.file_name,
-                int(row.line_no),
-                None if pd.isna(row.order_id) else int(row.order_id),
-                _ts(row.order_date),
-                _text(row.customer_id),
-                _text(row.channel),
-                None if _text(row.revenue) is None else str(row.revenue),
-            ]
-    state.update((json.dumps(deliveries),))
-    new = _winner(deliveries)
-    if new == old:
-        return
-    out = []
-    if old is not None:
-        out.append(_change(-1, old))
-    out.append(_change(1, new))
-    yield pd.DataFrame(out, columns=[f.name for f in CHANGE_SCHEMA.fields])
-
-
-def _text(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-
-
-def _winner(deliveries: dict[str, list]) -> list | None:
-    """The delivery that counts: latest first arrival, ties by greatest file name, then line number."""
-    if not deliveries:
-        return None
-    return max(deliveries.values(), key=lambda d: (d[0], d[1], d[2]))
-
-
-def _change(sign: int, d: list) -> list:
-    from decimal import Decimal
-
-    seen, file_name, line_no, order_id, order_date, customer_id, channel, revenue = d
-    return [
-        sign,
-        file_name,
-        line_no,
-        pd.Timestamp(seen),
-        order_id,
-        None if order_date is None else pd.Timestamp(order_date),
-        customer_id,
-        channel,
-        None if revenue is None else Decimal(revenue),
-    ]
-
-
-def current_order_changes(lines: DataFrame) -> DataFrame:
-    """Change rows (``sign`` +1/-1) of the current feed orders, from a stream of raw lines."""
-    accepted = accepted_lines(validate_feed(lines))
-    keyed = accepted.withColumn(
-        "_line_key",
-        F.when(F.col("order_id").isNull(), F.concat_ws("\u0000", F.col("file_name"), F.col("line_no").cast("string"))),
-    )
-    return keyed.groupBy("order_id", "_line_key").applyInPandasWithState(
-        _keep_current, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _daily_deltas(changes: DataFrame) -> DataFrame:
-    s = F.col("sign")
-    return (
-        changes.where(F.col("order_date").isNotNull())
-        .groupBy(F.col("order_date").cast("date").alias("order_day"))
-        .agg(
-            F.sum(s).cast("long").alias("orders"),
-            F.sum(F.col("revenue") * s).alias("revenue"),
-            F.sum(F.when(F.col("revenue").isNotNull(), s).otherwise(0)).cast("long").alias("revenue_rows"),
-        )
-    )
-
-
-def _customer_month_deltas(changes: DataFrame) -> DataFrame:
-    s = F.col("sign")
-    return changes.groupBy("customer_id", month_text("order_date").alias("order_month")).agg(
-        F.sum(s).cast("long").alias("orders"),
-        F.sum(F.col("revenue") * s).alias("revenue"),
-        F.sum(F.when(F.col("revenue").isNotNull(), s).otherwise(0)).cast("long").alias("revenue_rows"),
-    )
-
-
-def run_current_orders(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Keep the current feed orders and their daily and customer-month deltas up to date.
-
-    Processes every landed line not yet seen (``availableNow``) and resumes
-    from its checkpoint on the next run.
-    """
-
-    def write(changes: DataFrame, batch_id: int) -> None:
-        changes = changes.persist()
-        changes.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/changes", batch_id))
-        _daily_deltas(changes).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/daily", batch_id))
-        _customer_month_deltas(changes).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/customer_months", batch_id))
-        changes.unpersist()
-
-    query = (
-        current_order_changes(read_feed_stream(spark, landing_dir, max_files_per_trigger))
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/current")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def _read_deltas(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return spark.read.option("basePath", f"{out_dir}/{name}").parquet(f"{out_dir}/{name}").drop("batch_id")
-
-
 def current_feed_orders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current feed orders (one row per kept line), folded from the change rows."""
-    changes = _read_deltas(spark, out_dir, "changes")
-    net = changes.groupBy(*ACCEPTED_COLUMNS).agg(F.sum("sign").alias("_n"))
-    return net.where(F.col("_n") > 0).select(*ACCEPTED_COLUMNS)
+    """The current version of every feed order that :func:`run_ingest` has accepted so far."""
+    return dedupe_order_feed(read_ingested(spark, out_dir)[0])
 
 
 def daily_order_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Orders and revenue per order day over the current feed orders."""
-    daily = _read_deltas(spark, out_dir, "daily").groupBy("order_day").agg(
-        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), F.sum("revenue_rows").alias("revenue_rows")
-    )
-    return daily.where(F.col("orders") > 0).select(
-        "order_day",
-        F.col("orders").cast("long").alias("orders"),
-        F.when(F.col("revenue_rows") > 0, F.col("revenue")).cast("decimal(28,4)").alias("revenue"),
+    current = current_feed_orders(spark, out_dir).where(F.col("order_date").isNotNull())
+    return current.groupBy(F.col("order_date").cast("date").alias("order_day")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast("decimal(28,4)").alias("revenue")
     )
 
 
 def current_customer_months(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current feed orders rolled up per customer and order month, tagged with cohorts."""
-    folded = _read_deltas(spark, out_dir, "customer_months").groupBy("customer_id", "order_month").agg(
-        F.sum("orders").alias("orders"), F.sum("revenue").alias("_revenue"), F.sum("revenue_rows").alias("revenue_rows")
-    )
-    live = folded.where(F.col("orders") > 0).select(
-        "customer_id",
-        "order_month",
-        "orders",
-        F.when(F.col("revenue_rows") > 0, F.col("_revenue")).cast("decimal(28,4)").alias("revenue"),
-        "revenue_rows",
-    )
-    return cohorts.tag_cohorts(live)
+    return cohorts.customer_months(feed_orders(current_feed_orders(spark, out_dir)))

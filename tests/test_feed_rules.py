@@ -27,7 +27,8 @@ def _check(spark, order_date="2023-01-05", revenue="1", order_id="1"):
         (" 2024-02-29 ", dt.datetime(2024, 2, 29)),
         ("2023-01-05T23:59:59", dt.datetime(2023, 1, 5, 23, 59, 59)),
         ("2023-01-05 07:08:09", dt.datetime(2023, 1, 5, 7, 8, 9)),
-        ("2023-01-05 07:08:09\n", dt.datetime(2023, 1, 5, 7, 8, 9)),
+        ("2023-01-05 07:08:09\n", "bad_order_date"),
+        ("2023-01-05 10:59:60", "bad_order_date"),
         ("2023-02-29", "bad_order_date"),
         ("2023-01-05 24:00:00", "bad_order_date"),
         ("2023-01-05 10:00", "bad_order_date"),
@@ -55,6 +56,7 @@ def test_order_date_rule(spark, text, expected):
         (".5", "bad_revenue"),
         ("+5", "bad_revenue"),
         ("$5", "bad_revenue"),
+        ("5\n", "bad_revenue"),
         ("null", None),
     ],
 )

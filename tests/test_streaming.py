@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortscope.operators import cohorts, feed
+from cohortscope.plans import merge
 from cohortscope.sources.tables import FEED_SCHEMA
 from cohortscope.streaming import feed_stream
 
@@ -28,6 +29,7 @@ BATCHES = [
     ],
     [
         _line(3, "d1.csv", 2, "1", "2023-01-01 10:00:00", "C1", "email", "10.5"),
+        _line(3, "d1.csv", 3, None, "2023-01-01", "C2", "search", "20"),
         _line(3, "d2.csv", 2, "2", "2023-01-01", "C2", "search", "15"),
         _line(3, "d2.csv", 3, "NA", "2023-01-02T08:00:00", "C4", "social", "$5"),
         _line(3, "d2.csv", 4, None, "2023-01-02", " C4 ", "social", "7"),
@@ -62,8 +64,7 @@ def test_stream_matches_batch_after_restarts(spark, scratch, landing):
     for i in range(len(BATCHES)):
         _land(spark, landing, i)
         feed_stream.run_ingest(spark, landing, out, 1)
-        feed_stream.run_current_orders(spark, landing, out, 1)
-    feed_stream.run_current_orders(spark, landing, out, 1)  # nothing new: no change
+    feed_stream.run_ingest(spark, landing, out, 1)  # nothing new: no change
     accepted, rejected = feed.ingest_order_feed(_all(spark))
     got_accepted, got_rejected = feed_stream.read_ingested(spark, out)
     assert _bag(got_accepted) == _bag(accepted)
@@ -81,3 +82,20 @@ def test_stream_matches_batch_after_restarts(spark, scratch, landing):
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast("decimal(28,4)").alias("revenue"))
     )
     assert _bag(daily) == _bag(expected)
+    # Line 3 of d1.csv came back without its order id: still one delivery.
+    assert {str(r["order_day"]): r["orders"] for r in daily.collect()}["2023-01-01"] == 2
+
+
+def test_refresh_shows_complete_versions_only(spark, scratch, landing):
+    state = os.path.join(scratch, "state")
+    history = cohorts.fact_orders(feed.feed_orders(feed.dedupe_order_feed(feed.ingest_order_feed(_all(spark))[0]))).limit(0)
+    _land(spark, landing, 0)
+    first = merge.refresh_cohort_orders(spark, history, landing, state)
+    rows = _bag(first)
+    assert rows
+    # A version that is still being written has no number yet.
+    first.limit(1).write.parquet(merge._version_path(state, 9 * 10**18))
+    assert _bag(merge.latest_cohort_orders(spark, state)) == rows
+    _land(spark, landing, 2)
+    again = merge.refresh_cohort_orders(spark, history, landing, state)
+    assert len(_bag(again)) == len(rows) + 2

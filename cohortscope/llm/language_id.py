@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from cohortscope.llm.common import stored
+
 
 FEATURES = 1 << 12
 GRAMS = (1, 2, 3)  # bytes of UTF-8 text; accented letters take two
@@ -29,6 +31,7 @@ LETTER = r"\p{L}"
 CLUSTERS = 4
 CLUSTER_STEPS = 12
 MOST_EXAMPLES = 200  # per language, about
+MOST_BROADCAST_LANGUAGES = 10_000
 FARTHEST_SHARE = 0.005  # of the examples lies beyond the rejection distance
 
 
@@ -118,8 +121,9 @@ def fit_languages(
     weights = np.log((1 + totals[-1]) / (1 + seen)) + 1
 
     drawn = F.pmod("order", F.lit(1 << 30)) / float(1 << 30)
-    shares = usable.groupBy("lang").agg((F.lit(most_examples) / F.count(F.lit(1))).alias("share"))
-    sample = usable.join(shares, "lang").where(drawn <= F.col("share"))
+    shares = stored(usable.groupBy("lang").agg((F.lit(most_examples) / F.count(F.lit(1))).alias("share")), "languages")
+    few = shares.count() <= MOST_BROADCAST_LANGUAGES  # then no text is shuffled
+    sample = usable.join(F.broadcast(shares) if few else shares, "lang").where(drawn <= F.col("share"))
 
     @pandas_udf("binary")
     def counted(texts: pd.Series) -> pd.Series:

@@ -4,8 +4,8 @@ Vectors are compared by cosine within their label.  On the unit sphere a cosine
 of at least ``min_cosine`` is a distance of at most ``r``, so the triangle
 inequality applies:
 
-1. Pivots, a bounded sample of the vectors, partition the space: the home cell
-   of a vector is that of its nearest pivot.
+1. Pivots, a bounded sample of each label's vectors, partition the space: the
+   home cell of a vector is that of its nearest pivot.
 2. A vector is copied to another cell only if a partner could live there, which
    needs that pivot to be at most ``2 r`` farther away than its own.  The
    distance to the plane between both pivots gives a second, sharper bound.
@@ -60,16 +60,21 @@ def cells_of(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.n
     return home, (reach & (cells < home[:, None])) | (cells == home[:, None])
 
 
-def _spread(pivots: dict[int, np.ndarray], radius: float):
+def _spread(pivots: dict[tuple, np.ndarray], radius: float):
+    """Copies vectors to their cells; ``pivots`` are keyed by label and size, and without any there is one cell."""
+    numbers, spaces = {key: n for n, key in enumerate(pivots)}, list(pivots.values())
+
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch.column("size").to_numpy()
-            for size in np.unique(sizes):
-                same = batch.filter(pa.array(sizes == size))
+            kinds = zip(batch.column("label").to_pylist(), batch.column("size").to_pylist())
+            space_of = np.array([numbers.get(kind, -1) for kind in kinds], np.int64)
+            for space in np.unique(space_of):
+                same = batch.filter(pa.array(space_of == space))
                 for at in range(0, same.num_rows, 1000):
                     some = same.slice(at, 1000)
-                    if size in pivots:
-                        home, member = cells_of(_unit(_matrix(some.column("vector"), size)), pivots[size], radius)
+                    if space >= 0:
+                        own_pivots = spaces[space]
+                        home, member = cells_of(_unit(_matrix(some.column("vector"), own_pivots.shape[1])), own_pivots, radius)
                     else:
                         home, member = np.zeros(some.num_rows, np.int64), np.ones((some.num_rows, 1), bool)
                     row, cell = np.nonzero(member)
@@ -145,11 +150,11 @@ def vector_links(
         "distinct-vectors",
     )
     n_pivots = min(MOST_PIVOTS, math.ceil(distinct.count() / CELL_ROWS))
-    sample = distinct.orderBy(F.xxhash64("first_id", "label")).select("size", "vector").limit(n_pivots).collect()
-    by_size: dict[int, list] = {}
+    sample = distinct.orderBy(F.xxhash64("first_id", "label")).select("label", "size", "vector").limit(n_pivots).collect()
+    by_kind: dict[tuple, list] = {}
     for r in sample:
-        by_size.setdefault(r["size"], []).append(r["vector"])
-    pivots = {size: np.unique(_unit(np.array(v, np.float64)), axis=0) for size, v in by_size.items()}
+        by_kind.setdefault((r["label"], r["size"]), []).append(r["vector"])
+    pivots = {kind: np.unique(_unit(np.array(v, np.float64)), axis=0) for kind, v in by_kind.items()}
 
     radius = math.sqrt(2 - 2 * min_cosine)
     schema = T.StructType(distinct.schema.fields + [

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortscope.functions.dates import month_text_index
+from cohortscope.functions.frames import checkpointed
 from cohortscope.functions.numbers import ratio
 
 DEFAULT_AGES = (0, 1, 2, 3, 6, 9, 12, 18, 24, 36)
@@ -220,9 +222,6 @@ def ltv_projection_chain_ladder(ages: DataFrame, latest_month: str | None = None
     ``ages`` is checkpointed first because several branches read it, so the
     order history behind it is read once.
     """
-    from cohortscope.functions.dates import month_text_index
-    from cohortscope.functions.frames import checkpointed
-
     ages = checkpointed(ages)
     base = _dated_cohorts(ages).where(F.col("new_customers") > 0)
     if latest_month is None:
@@ -273,3 +272,107 @@ def ltv_projection_chain_ladder(ages: DataFrame, latest_month: str | None = None
         ltv_observed.alias("ltv_observed"),
         (ltv_observed * F.coalesce(F.col("_growth"), F.lit(1.0))).alias("ltv_projected_24"),
     )
+
+
+def ltv_projection_backtest(ages: DataFrame, horizon: int = 12) -> DataFrame:
+    """The chain-ladder projection as it stood at each earlier month, next to what cohorts reached.
+
+    One row per cohort that has reached age ``horizon`` and observed age below
+    it.  The projection made at cohort month plus observed age uses only
+    development factors that were known by then.  All tables are cohort x age
+    sized; ``ages`` is checkpointed because several branches read it.
+    """
+    ages = checkpointed(ages)
+    month = month_text_index("cohort_month")
+    age, zero = F.col("months_since_cohort"), F.lit(0).cast("decimal(28,4)")
+    latest = F.max(F.max(month + age)).over(Window.partitionBy())
+    cohorts = (
+        _dated_cohorts(ages).where(F.col("new_customers") > 0).groupBy("cohort_month")
+        .agg(
+            F.max("new_customers").alias("size"),
+            F.array(*[F.coalesce(F.sum(F.when(age <= k, F.col("revenue"))), zero) for k in range(horizon + 1)]).alias("reached"),
+            latest.alias("latest"),
+        )
+        .withColumn("month", month)
+    )
+    development = cohorts.select("month", F.posexplode("reached").alias("k", "revenue"), "reached").select(
+        "k", (F.col("month") + F.col("k") + 1).alias("known_from"), "revenue", F.get("reached", F.col("k") + 1).alias("next_revenue")
+    )
+    made = (
+        cohorts.where(F.col("month") + horizon <= F.col("latest"))
+        .withColumn("observed_age", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
+        .withColumn("k", F.explode(F.sequence(F.col("observed_age"), F.lit(horizon - 1))))
+        .withColumn("made_at", F.col("month") + F.col("observed_age"))
+    )
+    known = F.col("known_from") <= F.col("made_at")
+    growth = (
+        made.join(development, "k")
+        .groupBy("cohort_month", "size", "reached", "observed_age", "k")
+        .agg(ratio(F.sum(F.when(known, F.col("next_revenue"))), F.sum(F.when(known, F.col("revenue")))).alias("factor"))
+        .groupBy("cohort_month", "size", "reached", "observed_age")
+        .agg(F.product(F.coalesce("factor", F.lit(1.0))).alias("growth"))
+    )
+    observed = ratio(F.get("reached", F.col("observed_age")), "size")
+    return growth.select(
+        "cohort_month",
+        F.col("observed_age").cast("long").alias("observed_age"),
+        observed.alias("ltv_observed"),
+        (observed * F.col("growth")).alias(f"ltv_projected_{horizon}"),
+        ratio(F.get("reached", F.lit(horizon)), "size").alias(f"ltv_actual_{horizon}"),
+    ).withColumn("error_share", ratio(f"ltv_projected_{horizon}", f"ltv_actual_{horizon}") - 1)
+
+
+def ltv_change_drivers(months: DataFrame, age: int = 2) -> DataFrame:
+    """Each cohort's change in LTV at ``age`` against the cohort before, split into channel mix and quality.
+
+    ``months`` is :func:`~cohortscope.operators.cohorts.customer_months` with the
+    acquisition channel.  The mix effect is the change of the channels' shares at
+    their average value, the quality effect the change of their values at their
+    average share.  A channel that one cohort lacks has share 0 there and the
+    other's value.  Cohorts that have not reached ``age`` are left out.
+    """
+    month = month_text_index("cohort_month")
+    young = F.col("months_since_cohort").between(0, age)
+    per_cohort = Window.partitionBy("cohort_month")
+    channels = checkpointed(
+        months.where(F.col("customer_id").isNotNull() & F.col("cohort_month").isNotNull())
+        .groupBy("cohort_month", "acquisition_channel")
+        .agg(
+            F.count(F.when(F.col("order_month") == F.col("cohort_month"), True)).alias("new"),
+            F.coalesce(F.sum(F.when(young, F.col("revenue"))), F.lit(0)).alias("revenue"),
+            F.max(month_text_index("order_month")).alias("last"),
+        )
+        .withColumn("latest", F.max("last").over(Window.partitionBy()))
+        .where(month + age <= F.col("latest"))
+        .select(
+            "cohort_month", "acquisition_channel",
+            ratio("new", F.sum("new").over(per_cohort)).alias("share"), ratio("revenue", "new").alias("value"),
+        )
+    )
+    in_order = Window.orderBy("cohort_month")  # one row per cohort month
+    cohorts = channels.select("cohort_month").distinct().select(
+        "cohort_month", F.lead("cohort_month").over(in_order).alias("next_month")
+    )
+    nothing = F.lit(None).cast("double")
+    current = channels.select(
+        "cohort_month", "acquisition_channel", "share", "value", nothing.alias("prev_share"), nothing.alias("prev_value"),
+        F.lit(None).cast("string").alias("prev_month"),
+    )
+    previous = channels.join(cohorts, "cohort_month").where(F.col("next_month").isNotNull()).select(
+        F.col("next_month").alias("cohort_month"), "acquisition_channel", nothing.alias("share"), nothing.alias("value"),
+        F.col("share").alias("prev_share"), F.col("value").alias("prev_value"), F.col("cohort_month").alias("prev_month"),
+    )
+    sides = ("share", "value", "prev_share", "prev_value", "prev_month")
+    both = current.union(previous).groupBy("cohort_month", "acquisition_channel").agg(*[F.max(c).alias(c) for c in sides])
+    s, s_prev = F.coalesce("share", F.lit(0.0)), F.coalesce("prev_share", F.lit(0.0))
+    v, v_prev = F.coalesce("value", "prev_value"), F.coalesce("prev_value", "value")
+    effects = both.groupBy("cohort_month").agg(
+        F.max("prev_month").alias("prev_cohort_month"),
+        F.sum(s * v).alias(f"ltv_at_{age}"),
+        F.sum((s - s_prev) * (v + v_prev) / 2).alias("mix_effect"),
+        F.sum((s + s_prev) / 2 * (v - v_prev)).alias("quality_effect"),
+    )
+    return effects.where(F.col("prev_cohort_month").isNotNull()).select(
+        "cohort_month", "prev_cohort_month", f"ltv_at_{age}",
+        (F.col("mix_effect") + F.col("quality_effect")).alias("ltv_change"), "mix_effect", "quality_effect",
+    )

@@ -200,6 +200,57 @@ def bgnbd_fit(orders: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
     )
 
 
+def _drop_out_nodes(a: float, b: float, size: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    """Points and weights of Gauss-Jacobi quadrature for the mean of a function over Beta(a, b)."""
+    alpha, beta = b - 1, a - 1
+    k = np.arange(1, size, dtype=np.float64)
+    s = 2 * k + alpha + beta
+    middle = np.append((beta - alpha) / (alpha + beta + 2), (beta**2 - alpha**2) / (s * (s + 2)))
+    side = np.empty(size - 1)
+    side[0] = 4 * a * b / ((a + b) ** 2 * (a + b + 1))
+    k, s = k[1:], s[1:]
+    side[1:] = 4 * k * (k + alpha) * (k + beta) * (k + alpha + beta) / (s**2 * (s + 1) * (s - 1))
+    points, vectors = np.linalg.eigh(np.diag(middle) + np.diag(np.sqrt(side), 1) + np.diag(np.sqrt(side), -1))
+    return np.clip((1 + points) / 2, 1e-300, 1.0), vectors[0] ** 2
+
+
+def expected_order_days(
+    fit: dict[str, float], x: np.ndarray, t_x: np.ndarray, T_: np.ndarray, days: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Chance that a customer is still active, and the order days to expect in the next ``days``.
+
+    The conditional expectation of Fader, Hardie and Lee (2005), as the mean over
+    the drop-out probability of an active customer.  Its closed form loses all
+    digits for accounts with many orders; the mean does not.
+    """
+    r, alpha, a, b = (fit[c] for c in ("r", "alpha", "a", "b"))
+    with np.errstate(over="ignore"):
+        gone = a / np.where(x > 0, b + x - 1, 1.0) * np.exp((r + x) * np.log((alpha + T_) / (alpha + t_x)))
+    active = np.where(x > 0, 1 / (1 + gone), 1.0)
+    expected = np.zeros(len(x))
+    for count in np.unique(x):
+        same = x == count
+        p, weight = _drop_out_nodes(a, b + count)
+        growth = np.log1p(p * (days / (alpha + T_[same]))[:, None])
+        expected[same] = (-np.expm1(-(r + count) * growth) / p) @ weight
+    return active, active * expected
+
+
+def customer_expected_orders(orders: DataFrame, as_of: str = "2025-01-01", days: int = 365) -> DataFrame:
+    """Per known customer with a dated order: repeat days, chance of being active and order days expected next."""
+    customers = checkpointed(bgnbd_summary(orders, as_of))
+    fit = fit_bgnbd(customers)
+
+    @F.pandas_udf("p_active double, expected_order_days double")
+    def expect(x: pd.Series, t_x: pd.Series, T_: pd.Series) -> pd.DataFrame:
+        active, expected = expected_order_days(fit, x.to_numpy(np.float64), t_x.to_numpy(), T_.to_numpy(), days)
+        return pd.DataFrame({"p_active": active, "expected_order_days": expected})
+
+    return customers.select("customer_id", F.col("x").alias("repeat_days"), expect("x", "t_x", "T").alias("e")).select(
+        "customer_id", "repeat_days", "e.*"
+    )
+
+
 # --- early-behaviour features ------------------------------------------------------------------
 
 

@@ -174,6 +174,16 @@ def blended_vs_matched_cac(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cac.blended_vs_matched_cac(cohorts.first_orders(orders), read_spend(spark, tables_dir))
 
 
+def channel_spend_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean, _rejected = spend.clean_media_spend(read_spend(spark, tables_dir, with_campaign=True))
+    return cac.channel_spend_response(acquisition_channel_mix(spark, tables_dir), clean)
+
+
+def ltv_cac_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = _Inputs(spark, tables_dir)
+    return cac.ltv_cac_confidence(i.months, i.spend)
+
+
 # --- LTV --------------------------------------------------------------------------------------
 
 
@@ -223,6 +233,14 @@ def ltv_projection_chain_ladder(spark: SparkSession, tables_dir: str) -> DataFra
     return ltv.ltv_projection_chain_ladder(i.ages, horizon=24)
 
 
+def ltv_projection_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ltv.ltv_projection_backtest(_Inputs(spark, tables_dir).ages, horizon=12)
+
+
+def ltv_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ltv.ltv_change_drivers(cohorts.customer_months(read_orders(spark, tables_dir), with_channel=True), age=2)
+
+
 # --- summaries --------------------------------------------------------------------------------
 
 
@@ -418,6 +436,15 @@ def order_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def clean_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortscope.plans.ingest import write_clean_orders
+    from cohortscope.plans.storage import job_dir
+
+    merged = order_upsert_merge(spark, tables_dir)
+    clean, _quarantine = write_clean_orders(merged, job_dir(spark, "clean_orders", tables_dir))
+    return clean.drop("copies")
+
+
 def summary_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cohortscope.plans.merge import summary_restatement as restate
 
@@ -433,6 +460,12 @@ def bgnbd_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit(read_orders(spark, tables_dir), as_of="2025-01-01")
 
 
+def customer_expected_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortscope.operators.models import customer_expected_orders as expect
+
+    return expect(read_orders(spark, tables_dir), as_of="2025-01-01", days=365)
+
+
 def customer_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cohortscope.operators.models import customer_value_forecast as forecast
 

@@ -81,8 +81,9 @@ matched AS (
 """
 
 
-def _with(body: str) -> str:
-    return "WITH " + COHORT_BASE_CTES.strip() + "\n" + body.strip() + "\n"
+def _with(body: str, more_ctes: str = "") -> str:
+    ctes = COHORT_BASE_CTES.strip() + (f",\n{more_ctes.strip()}" if more_ctes else "")
+    return f"WITH {ctes}\n{body.strip()}\n"
 
 
 FACT_ORDERS_SQL = """
@@ -678,3 +679,59 @@ SELECT column_name, CAST(p90_length AS DOUBLE) AS p90_length,
        CAST(greatest(12, least(40, length(column_name) + 4, CAST(floor(p90_length) AS BIGINT) + 2)) AS BIGINT) AS width
 FROM p
 """
+
+LTV_CHANGE_DRIVERS_SQL = _with(
+    """SELECT cohort_month, any_value(prev_month), sum(s * v), sum((s - sp) * (v + vp) / 2 + (s + sp) / 2 * (v - vp)),
+           sum((s - sp) * (v + vp) / 2), sum((s + sp) / 2 * (v - vp))
+    FROM (
+      SELECT p.cohort_month, p.prev_month, coalesce(a.share, 0) AS s, coalesce(b.share, 0) AS sp,
+             coalesce(a.value, b.value) AS v, coalesce(b.value, a.value) AS vp
+      FROM pairs p CROSS JOIN (SELECT DISTINCT channel FROM parts) c
+      LEFT JOIN parts a ON a.cohort_month = p.cohort_month AND a.channel = c.channel
+      LEFT JOIN parts b ON b.cohort_month = p.prev_month AND b.channel = c.channel
+      WHERE a.share IS NOT NULL OR b.share IS NOT NULL) t
+    WHERE prev_month IS NOT NULL GROUP BY cohort_month""",
+    """
+    parts AS (
+      SELECT cohort_month, coalesce(acquisition_channel, '(no channel)') AS channel,
+             count(DISTINCT customer_id)::DOUBLE / sum(count(DISTINCT customer_id)) OVER (PARTITION BY cohort_month) AS share,
+             coalesce(sum(revenue) FILTER (WHERE months_since_cohort BETWEEN 0 AND 2), 0)::DOUBLE
+               / count(DISTINCT customer_id) AS value
+      FROM fct
+      WHERE strftime(CAST(cohort_month || '-01' AS DATE) + INTERVAL 2 MONTH, '%Y-%m') <= (SELECT max(order_month) FROM fct)
+      GROUP BY cohort_month, acquisition_channel),
+    pairs AS (
+      SELECT cohort_month, lag(cohort_month) OVER (ORDER BY cohort_month) AS prev_month
+      FROM (SELECT DISTINCT cohort_month FROM parts) t)""",
+)
+
+LTV_CAC_CONFIDENCE_SQL = _with(
+    """SELECT cohort_month, n, ltv, se, CAC, low, high,
+           CASE WHEN low IS NULL THEN 'unknown' WHEN low > 1 THEN 'scale' WHEN high <= 1 THEN 'pause' ELSE 'unclear' END
+    FROM (
+      SELECT g.*, cac.CAC, CASE WHEN CAC > 0 THEN (ltv - 1.96 * se) / CAC END AS low,
+             CASE WHEN CAC > 0 THEN (ltv + 1.96 * se) / CAC END AS high
+      FROM g LEFT JOIN cac USING (cohort_month)) t""",
+    """
+    per AS (
+      SELECT customer_id, cohort_month, coalesce(sum(revenue), 0)::DOUBLE AS value
+      FROM fct WHERE order_date IS NOT NULL GROUP BY customer_id, cohort_month),
+    g AS (
+      SELECT cohort_month, count(*) AS n, avg(value) AS ltv, stddev_samp(value) / sqrt(count(*)) AS se
+      FROM per GROUP BY cohort_month)""",
+)
+
+CHANNEL_SPEND_RESPONSE_SQL = _with(
+    """SELECT channel, months, average_cac, slope, r2, CASE WHEN slope > 0 THEN average_cac / slope END
+    FROM (
+      SELECT channel, count(*) AS months, sum(s)::DOUBLE / sum(n) AS average_cac,
+             CASE WHEN min(n) = max(n) THEN 0 ELSE regr_slope(ln(n), ln(s::DOUBLE)) END AS slope,
+             CASE WHEN min(n) <> max(n) THEN regr_r2(ln(n), ln(s::DOUBLE)) END AS r2
+      FROM spent JOIN won USING (month, channel) WHERE s > 0 AND n > 0
+      GROUP BY channel HAVING count(*) >= 3 AND min(s) <> max(s)) t""",
+    f"""
+    spent AS (SELECT month, channel, sum(spend) AS s FROM ({CLEAN_MEDIA_SPEND_SQL}) c GROUP BY month, channel),
+    won AS (
+      SELECT cohort_month AS month, lower(trim(acquisition_channel)) AS channel, count(*) AS n
+      FROM f WHERE customer_id IS NOT NULL GROUP BY 1, 2)""",
+)

@@ -151,3 +151,29 @@ def test_summary_restatement(spark):
         expected.append((m, b[1], b[2], a[1], a[2], None))
     got = [tuple(r)[:5] + (None,) for r in q.summary_restatement(spark, d).collect()]
     assert diff_rows(got, expected) == []
+
+
+def test_projection_backtest_uses_only_what_was_known(spark, con):
+    revenue = con.execute(s.COHORT_REVENUE_SQL).fetchall()
+    counts = {c: n for c, n in con.execute(s.ACQUISITION_COUNTS_SQL).fetchall() if c is not None and n > 0}
+    by_age = defaultdict(dict)
+    for c, age, rev in revenue:
+        if c in counts and age is not None and rev is not None:
+            by_age[c][age] = rev
+    latest = max(_index(c) + age for c, age, _ in revenue if c in counts and age is not None)
+
+    def cum(c, k):
+        return float(sum((v for a, v in by_age[c].items() if a <= k), start=0))
+
+    expected = []
+    for c, n in counts.items():
+        for a in range(12) if _index(c) + 12 <= latest else ():
+            growth = 1.0
+            for k in range(a, 12):
+                known = [d for d in counts if _index(d) + k + 1 <= _index(c) + a]
+                before = sum(cum(d, k) for d in known)
+                growth *= sum(cum(d, k + 1) for d in known) / before if before else 1.0
+            observed, actual = cum(c, a) / n, cum(c, 12) / n
+            expected.append((c, a, observed, observed * growth, actual, observed * growth / actual - 1 if actual else None))
+    got = [tuple(r) for r in q.ltv_projection_backtest(spark, data_dir(TABLES)).collect()]
+    assert expected and diff_rows(got, expected) == []

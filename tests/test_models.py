@@ -111,3 +111,22 @@ def test_repeat_propensity_ranks_and_calibrates(orders):
 
     assert _auc(y, p) >= 0.55
     assert logloss(p) <= logloss(np.full_like(p, base))
+
+
+@pytest.mark.parametrize("x", [0, 1, 4, 1200])
+def test_expected_order_days_equal_a_fine_sum_over_the_drop_out_chance(x):
+    fit = {"r": 0.7, "alpha": 60.0, "a": 1.3, "b": 4.0}
+    t_x, age, days = (0.0 if x == 0 else 1380.0), 1400.0, 365.0
+    active, expected = models.expected_order_days(fit, np.array([float(x)]), np.array([t_x]), np.array([age]), days)
+    p = (np.arange(4_000_000) + 0.5) / 4_000_000
+    log_density = (fit["a"] - 1) * np.log(p) + (fit["b"] + x - 1) * np.log1p(-p)
+    density = np.exp(log_density - log_density.max())
+    orders = (1 - (1 + p * days / (fit["alpha"] + age)) ** -(fit["r"] + x)) / p
+    assert expected[0] == pytest.approx(active[0] * (density * orders).sum() / density.sum(), abs=1e-4)
+    assert 0 < active[0] <= 1 and (x > 0 or active[0] == 1)
+
+
+def test_expected_orders_cover_every_customer(orders):
+    rows = models.customer_expected_orders(orders).toPandas()
+    assert len(rows) == models.bgnbd_summary(orders).count()
+    assert rows.p_active.between(0, 1).all() and (rows.expected_order_days >= 0).all()

@@ -65,6 +65,9 @@ CASES = {
     "dedupe_order_feed": (q.dedupe_order_feed, s.DEDUPE_ORDER_FEED_SQL),
     "feed_arrival_lag": (q.feed_arrival_lag, s.FEED_ARRIVAL_LAG_SQL),
     "clean_media_spend": (q.clean_media_spend, s.CLEAN_MEDIA_SPEND_SQL),
+    "ltv_change_drivers": (q.ltv_change_drivers, s.LTV_CHANGE_DRIVERS_SQL),
+    "ltv_cac_confidence": (q.ltv_cac_confidence, s.LTV_CAC_CONFIDENCE_SQL),
+    "channel_spend_response": (q.channel_spend_response, s.CHANNEL_SPEND_RESPONSE_SQL),
     "column_length_profile": (q.column_length_profile, s.COLUMN_LENGTH_PROFILE_SQL),
 }
 

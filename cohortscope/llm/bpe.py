@@ -20,14 +20,14 @@ import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 LONG_WORD = 200  # characters from which a heap replaces the scan
-CACHED_WORDS = 200_000
+CACHED_WORDS = 50_000
 NO_MERGE = 1 << 60
 
 # White space and words as the vocabulary's normalizer and splitter define them.
@@ -56,7 +56,7 @@ class Vocabulary:
         names = sorted(self.special, key=len, reverse=True)
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         self.bytes = printable_bytes()
-        self.words: dict[str, tuple[bytes, str]] = {}
+        self.words: dict[str, bytes] = {}
 
     def merge(self, symbols: list[str]) -> list[str]:
         """The parts of one word, given its characters with the suffix on the last."""
@@ -103,8 +103,8 @@ class Vocabulary:
                     heapq.heappush(heap, (r, left, parts[left], parts[right]))
         return [p for p in parts if p is not None]
 
-    def word(self, text: str) -> tuple[bytes, str]:
-        """Ids (little-endian unsigned 32-bit) and token texts of a piece of text without white space."""
+    def word(self, text: str) -> bytes:
+        """Ids (little-endian unsigned 32-bit) of a piece of text without white space."""
         known = self.words.get(text)
         if known is None:
             tokens: list[str] = []
@@ -112,7 +112,7 @@ class Vocabulary:
                 symbols = [self.bytes[b] for b in found.encode()]
                 symbols[-1] += self.suffix
                 tokens += self.merge(symbols)
-            known = np.array([self.ids[t] for t in tokens], "<u4").tobytes(), " ".join(tokens)
+            known = np.array([self.ids[t] for t in tokens], "<u4").tobytes()
             if len(self.words) >= CACHED_WORDS:
                 self.words.clear()
             if len(text) <= LONG_WORD:
@@ -134,14 +134,15 @@ class Vocabulary:
         # Letter by letter where the whole text would get a final sigma.
         text = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
         word, known = self.word, self.words
-        return b"".join([(known.get(w) or word(w))[0] for w in SPACES.split(text) if w])
+        return b"".join([known.get(w) or word(w) for w in SPACES.split(text) if w])
 
 
 class Decoder:
-    """Token texts by id."""
+    """Token texts by id, from the content of a vocabulary file."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        everything = {**vocabulary.ids, **vocabulary.special}
+    def __init__(self, content: str):
+        spec = json.loads(content)
+        everything = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.texts = np.full(max(everything.values(), default=-1) + 1, "", dtype=object)
         for text, i in everything.items():
             self.texts[i] = text
@@ -165,11 +166,11 @@ def encoder(docs: DataFrame, vocabulary: str):
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocab = Vocabulary(shared.value)
         for texts in batches:
-            yield pd.Series([vocab.encode(t or "") for t in texts], dtype=object)
+            yield pa.array([vocab.encode(t.as_py() or "") for t in texts], pa.binary())
 
     return encode
 
@@ -178,11 +179,11 @@ def decoder(docs: DataFrame, vocabulary: str):
     """A function from a binary column of token ids to a text column; NULL stays NULL."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        texts = Decoder(Vocabulary(shared.value))
+    @arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        texts = Decoder(shared.value)
         for ids in batches:
-            yield pd.Series([None if i is None else texts.decode(i) for i in ids], dtype=object)
+            yield pa.array([texts.decode(i.as_py()) if i.is_valid else None for i in ids], pa.string())
 
     return decode
 

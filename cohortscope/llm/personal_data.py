@@ -97,28 +97,34 @@ def _ordered(spans: Column) -> Column:
     return F.array_sort(spans)
 
 
-def base_spans(text: Column) -> Column:
-    """Spans found by format, ordered by start and kind: an array of ``(start, kind_no, end)``.
-
-    ``kind_no`` is the kind's place in :data:`KINDS`; ends are exclusive.
-    """
-    found = []
-    for number, form in enumerate(FORMATS):
-        span = lambda start, end, _found, _gap, n=number: F.struct(
-            start.alias("start"), F.lit(n).alias("kind_no"), end.alias("end")
+def _place(kind_no: int):
+    """A match with its place, kind and the two words in front of it, in lower case."""
+    def span(start: Column, end: Column, found: Column, gap: Column) -> Column:
+        near = F.lower(F.right(gap, F.lit(BEFORE_CHARS)))
+        before = F.concat_ws(" ", F.regexp_extract(near, BEFORE, 1), F.regexp_extract(near, BEFORE, 2))
+        return F.struct(
+            start.alias("start"), F.lit(kind_no).alias("kind_no"), end.alias("end"),
+            found.alias("identifier"), before.alias("pattern"),
         )
-        found.append(_spans(text, form.pattern, form.hint, form.valid, span))
+
+    return span
+
+
+def _base_places(text: Column) -> Column:
+    """What the formats find, ordered by start and kind."""
+    found = [_spans(text, f.pattern, f.hint, f.valid, _place(number)) for number, f in enumerate(FORMATS)]
     return _ordered(F.concat(*found))
 
 
 def _identifiers(text: Column) -> Column:
-    """Every identifier-like word with its place and the two words in front of it, in lower case."""
-    def span(start: Column, end: Column, found: Column, gap: Column) -> Column:
-        near = F.lower(F.right(gap, F.lit(BEFORE_CHARS)))
-        before = F.concat_ws(" ", F.regexp_extract(near, BEFORE, 1), F.regexp_extract(near, BEFORE, 2))
-        return F.struct(start.alias("start"), end.alias("end"), found.alias("identifier"), before.alias("pattern"))
+    """Every identifier-like word, in order."""
+    return _spans(text, IDENTIFIER, r"[0-9]", None, _place(len(FORMATS)))
 
-    return _spans(text, IDENTIFIER, r"[0-9]", None, span)
+
+def _graph_places(base: Column, seen: Column) -> Column:
+    """The seeds in ``base`` and the identifiers in ``seen`` that touch none of them."""
+    touches = lambda one, other: (one["start"] < other["end"]) & (other["start"] < one["end"])
+    return F.concat(base, F.filter(seen, lambda place: ~F.exists(base, lambda b: touches(b, place))))
 
 
 def credible_patterns(seen: DataFrame, least_credit: float, least_seeds: int) -> DataFrame:
@@ -159,22 +165,23 @@ def personal_spans(
     Other columns are ignored; an empty table gives an empty result.
     """
     text = F.coalesce(F.col("_text"), F.lit(""))
-    found = stored(
+    read = stored(
         docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).select(
-            "_id", F.xxhash64("_text").alias("text_hash"), base_spans(text).alias("base"), _identifiers(text).alias("seen")
+            "_id", F.xxhash64("_text").alias("text_hash"), _base_places(text).alias("known"), _identifiers(text).alias("seen")
         ),
         "spans",
     )
-    touches = lambda one, other: (one["start"] < other["end"]) & (other["start"] < one["end"])
-    places = found.where(F.size("seen") > 0).select("_id", "text_hash", "base", F.explode("seen").alias("place")).select(
-        "_id", "text_hash", "place.*",
-        F.exists("base", lambda b: touches(b, F.col("place"))).cast("int").alias("seed"),
-    ).where(F.col("pattern") != " ")
+    places = read.select("_id", "text_hash", F.inline(_graph_places(F.col("known"), F.col("seen")))).where(
+        F.col("pattern") != " "
+    ).withColumn("seed", (F.col("kind_no") < len(FORMATS)).cast("int"))
+    found = read.select(
+        "_id", "text_hash", F.transform("known", lambda p: F.struct(p["start"], p["kind_no"], p["end"])).alias("base")
+    )
     patterns = credible_patterns(places, least_credit, least_seeds)
     added = (
         places.where("seed = 0").join(patterns, "pattern", "left_semi")
         .groupBy(F.col("_id").alias("_added_id"), F.col("text_hash").alias("_added_hash"))
-        .agg(F.collect_set(F.struct("start", F.lit(len(FORMATS)).alias("kind_no"), "end")).alias("added"))
+        .agg(F.collect_set(F.struct("start", "kind_no", "end")).alias("added"))
     )
     same = found["_id"].eqNullSafe(added["_added_id"]) & (found["text_hash"] == added["_added_hash"])
     spans = F.when(F.col("added").isNull(), F.col("base")).otherwise(_ordered(F.concat("base", "added")))

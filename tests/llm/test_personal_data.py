@@ -78,6 +78,23 @@ def test_contexts_discover_identifiers(spark):
     }
 
 
+def test_every_format_teaches_its_context(spark):
+    rng = random.Random(23)
+    known = {
+        "write to": [f"{prose(rng, 1)}{c}@mail.example.com" for c in "abcdefgh"],
+        "phone number": [f"+1 (017) 555-77{i}3" for i in range(10, 18)],
+        "card number": ["4111 1111 1111 1111", "4242 4242 4242 4242", "5555 5555 5555 4444", "5105 1051 0510 5100",
+                        "4012 8888 8888 1881", "4000 0566 5566 5556"],
+        "host address": [f"10.0.0.{i}" for i in range(1, 8)],
+    }
+    texts = [f"{prose(rng, 9)} {words} {value} {prose(rng, 4)}" for words, values in known.items() for value in values]
+    first = len(texts)
+    texts += [f"{prose(rng, 9)} {words} member-{i}7345 {prose(rng, 4)}" for i, words in enumerate(known)]
+    rows = {r["doc_id"]: r["spans"] for r in personal_data.personal_spans(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts[first:], first):
+        assert [text[s["start"] : s["end"]] for s in rows[i]] == re.findall(r"member-\S+", text), text
+
+
 def test_repeated_null_and_empty_rows(spark):
     docs = documents(spark, ["call +1 555 010 9999", "call +1 555 010 9999", None, ""], [1, 1, None, None])
     clean = personal_data.without_personal_data(docs).collect()

@@ -5,6 +5,7 @@ own.  Other identifiers (customer numbers, account names) do not, but they are
 introduced by the same words.  So the entities found by format are seeds:
 
 1. The words in front of a seed form a lexical pattern ("card number", "mail").
+   What stands in a list shares the pattern of the first.
 2. Patterns and the identifiers that follow them form a graph.  A pattern is as
    credible as its identifiers are on average, an identifier as its best
    pattern; a few rounds spread the seeds' credit over the graph.
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.llm.common import stored
+from cohortscope.llm.common import SPACE, stored
 
 LOCAL = r"[A-Za-z0-9._%+-]"
 # \G or a look-behind starts a match only where a run of its characters starts, which finds the
@@ -65,32 +66,47 @@ KINDS = (*[f.kind for f in FORMATS], DISCOVERED)
 IDENTIFIER = (
     rf"(?<!{LOCAL}|@)(?=(?:[A-Za-z@._%+-]*+[0-9]){{4}})[A-Za-z0-9@._%+-]{{6,64}}(?!{LOCAL}|@)"
 )
-BEFORE = r"([^\s]{1,30})\s+([^\s]{1,30})\s*[\"'(]?$"  # the two words in front
-BEFORE_CHARS = 70
+BEFORE = r"(?:([^\s]{1,30})\s+)?([^\s]{1,30})\s*[\"'(]?\z"  # the two words in front, or the only one
+BEFORE_CHARS = 70  # after runs of white space have become one blank
+NUMBERED = r"[^\s0-9@]*+[0-9@][^\s]*+"  # words that differ from text to text; "#" stands for them in patterns
+SIGN = r"[\s,;/&|\"'()\[\]*•·、，-]"
+# What parts the members of a list: signs and at most one conjunction.
+LINK = rf"(?i)(?<!{SIGN})(?:{SIGN}++(?:and|or|und|oder|et|ou|y|o)(?={SIGN}))?{SIGN}*+\z"
 ROUNDS = 3
 
 
 def _spans(text: Column, pattern: str, hint: str, valid, span) -> Column:
-    """``span(start, end, match, text before it)`` of every valid match, in order.
+    """``span(start, end, match, text before it, start of the link before it)`` of every valid match, in order.
 
     The text is cut at the matches; adding up the lengths of the pieces gives
-    their places in characters.
+    their places in characters.  The text before a match reaches back over
+    earlier matches.
     """
     pairs = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1)).alias("found")
     )
-    none = F.filter(F.array(span(F.lit(0), F.lit(0), F.lit(""), F.lit(""))), lambda _: F.lit(False))
-
-    def step(state: Column, pair: Column) -> Column:
-        gap, found = pair["gap"], pair["found"]
-        start = state["at"] + F.length(gap)
+    last = lambda value: F.right(value, F.lit(BEFORE_CHARS))
+    pieces = F.transform(pairs, lambda pair: F.struct(
+        F.length(pair["gap"]).alias("length"), pair["found"].alias("found"),
+        F.when(pair["found"].isNotNull(), last(F.regexp_replace(pair["gap"], SPACE, " "))).alias("near"),
+        F.when(pair["found"].isNotNull(), F.length(F.regexp_extract(pair["gap"], LINK, 0))).alias("link"),
+    ))
+    none = F.filter(F.array(span(F.lit(0), F.lit(0), F.lit(""), F.lit(""), F.lit(0))), lambda _: F.lit(False))
+
+    def step(state: Column, piece: Column) -> Column:
+        found = piece["found"]
+        start = state["at"] + piece["length"]
         end = start + F.coalesce(F.length(found), F.lit(0))
         ok = found.isNotNull() & (F.lit(True) if valid is None else valid(found))
-        added = F.concat(state["spans"], F.array(span(start, end, found, gap)))
-        return F.struct(end.alias("at"), F.when(ok, added).otherwise(state["spans"]).alias("spans"))
+        near = F.concat(state["near"], piece["near"])
+        added = F.concat(state["spans"], F.array(span(start, end, found, last(near), start - piece["link"])))
+        return F.struct(
+            end.alias("at"), last(F.concat(near, found)).alias("near"),
+            F.when(ok, added).otherwise(state["spans"]).alias("spans"),
+        )
 
-    first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(hint), F.aggregate(pairs, first, step, lambda state: state["spans"])).otherwise(none)
+    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("near"), none.alias("spans"))
+    return F.when(text.rlike(hint), F.aggregate(pieces, first, step, lambda state: state["spans"])).otherwise(none)
 
 
 def _ordered(spans: Column) -> Column:
@@ -98,13 +114,12 @@ def _ordered(spans: Column) -> Column:
 
 
 def _place(kind_no: int):
-    """A match with its place, kind and the two words in front of it, in lower case."""
-    def span(start: Column, end: Column, found: Column, gap: Column) -> Column:
-        near = F.lower(F.right(gap, F.lit(BEFORE_CHARS)))
-        before = F.concat_ws(" ", F.regexp_extract(near, BEFORE, 1), F.regexp_extract(near, BEFORE, 2))
+    """A match with its place, kind, the two words in front of it in lower case and the start of the link before it."""
+    def span(start: Column, end: Column, found: Column, near: Column, link: Column) -> Column:
+        before = F.ltrim(F.concat_ws(" ", F.regexp_extract(near, BEFORE, 1), F.regexp_extract(near, BEFORE, 2)))
         return F.struct(
             start.alias("start"), F.lit(kind_no).alias("kind_no"), end.alias("end"),
-            found.alias("identifier"), before.alias("pattern"),
+            found.alias("identifier"), F.regexp_replace(F.lower(before), NUMBERED, "#").alias("pattern"), link.alias("link"),
         )
 
     return span
@@ -122,9 +137,27 @@ def _identifiers(text: Column) -> Column:
 
 
 def _graph_places(base: Column, seen: Column) -> Column:
-    """The seeds in ``base`` and the identifiers in ``seen`` that touch none of them."""
+    """The seeds in ``base`` and the identifiers in ``seen`` that touch none of them, in order.
+
+    A place that only a link parts from the one before takes over its pattern.
+    Of seeds that overlap, the first counts.
+    """
     touches = lambda one, other: (one["start"] < other["end"]) & (other["start"] < one["end"])
-    return F.concat(base, F.filter(seen, lambda place: ~F.exists(base, lambda b: touches(b, place))))
+    places = _ordered(F.concat(base, F.filter(seen, lambda place: ~F.exists(base, lambda b: touches(b, place)))))
+
+    def step(state: Column, place: Column) -> Column:
+        pattern = F.when(place["link"] <= state["at"], state["pattern"]).otherwise(place["pattern"])
+        added = F.concat(state["places"], F.array(place.withField("pattern", pattern)))
+        fresh = place["start"] >= state["at"]
+        return F.struct(
+            F.greatest(state["at"], place["end"]).alias("at"),
+            F.when(fresh, pattern).otherwise(state["pattern"]).alias("pattern"),
+            F.when(fresh, added).otherwise(state["places"]).alias("places"),
+        )
+
+    none = F.filter(base, lambda _: F.lit(False))
+    first = F.struct(F.lit(-1).alias("at"), F.lit("").alias("pattern"), none.alias("places"))
+    return F.aggregate(places, first, step, lambda state: state["places"])
 
 
 def credible_patterns(seen: DataFrame, least_credit: float, least_seeds: int) -> DataFrame:
@@ -172,7 +205,7 @@ def personal_spans(
         "spans",
     )
     places = read.select("_id", "text_hash", F.inline(_graph_places(F.col("known"), F.col("seen")))).where(
-        F.col("pattern") != " "
+        F.col("pattern") != ""
     ).withColumn("seed", (F.col("kind_no") < len(FORMATS)).cast("int"))
     found = read.select(
         "_id", "text_hash", F.transform("known", lambda p: F.struct(p["start"], p["kind_no"], p["end"])).alias("base")

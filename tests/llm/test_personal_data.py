@@ -95,6 +95,24 @@ def test_every_format_teaches_its_context(spark):
         assert [text[s["start"] : s["end"]] for s in rows[i]] == re.findall(r"member-\S+", text), text
 
 
+def test_lists_and_records_keep_their_contexts(spark):
+    rng = random.Random(24)
+    cards = ["4111111111111111", "4242424242424242", "5555555555554444", "5105105105105100", "4012888888881881", "4000056655665556"]
+    texts = [f"{prose(rng, 9)} card number {card} account user{i}1980@mail.example.com" for i, card in enumerate(cards)]
+    texts += [f"Contact: user{i}1980@post.example.com {prose(rng, 9)}" for i in range(6)]
+    first = len(texts)
+    expected = {
+        "the card number 99123456, 99234567, 99345678 and\n 99456789 lo 20240101": ["99123456", "99234567", "99345678", "99456789"],
+        "a card number 4111111111111111 account 99887766 mi": ["4111111111111111", "99887766"],
+        "card number" + " " * 90 + "99887755 ka": ["99887755"],
+        "Contact: member-27345 ren": ["member-27345"],
+        "built in 20240102, 20240103": [],
+    }
+    rows = {r["doc_id"]: r["spans"] for r in personal_data.personal_spans(documents(spark, texts + list(expected))).collect()}
+    for i, (text, found) in enumerate(expected.items(), first):
+        assert [text[s["start"] : s["end"]] for s in rows[i]] == found, text
+
+
 def test_repeated_null_and_empty_rows(spark):
     docs = documents(spark, ["call +1 555 010 9999", "call +1 555 010 9999", None, ""], [1, 1, None, None])
     clean = personal_data.without_personal_data(docs).collect()

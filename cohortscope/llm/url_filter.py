@@ -123,7 +123,7 @@ def judge_urls(
 
     ``rule`` is NULL and ``score`` set where the models decide; a score of 0
     and more means ``allow``.  The models learn from at most ``most_examples``
-    URLs of each verdict, chosen by a hash.
+    different URLs of each verdict, chosen by a hash.
 
     NULL, empty and malformed URLs have an empty host and path, fit no rule and
     are judged by the models like any other.  If the rules decide no URL of
@@ -138,7 +138,7 @@ def judge_urls(
     examples = {
         kind: [
             r["address"]
-            for r in decided.where(F.col("verdict") == kind).select(address.alias("address"))
+            for r in decided.where(F.col("verdict") == kind).select(address.alias("address")).distinct()
             .orderBy(F.xxhash64("address"), "address").limit(most_examples).collect()
         ]
         for kind in ("allow", "block")

@@ -104,3 +104,12 @@ def test_models_judge_other_urls(spark):
     right = sum(judged[300 + i] == ("block" if bad else "allow") for i, (bad, _) in enumerate(other))
     assert right >= 95
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
+
+
+def test_copies_of_one_url_do_not_crowd_out_others(spark, monkeypatch):
+    learned = []
+    learn = url_filter.UrlModel._learn
+    monkeypatch.setattr(url_filter.UrlModel, "_learn", lambda self, good, bad: (learned.append(good), learn(self, good, bad))[1])
+    urls = [f"http://good.test/{i}" for i in range(20)] * 30 + ["http://bad.test/1"]
+    url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), RULES, most_examples=25)
+    assert len(learned[-1]) == len(set(learned[-1])) == 20

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -112,10 +112,6 @@ class UrlModel:
         return (self.accepted.log_likelihood(text) - self.rejected.log_likelihood(text)) / (len(text) + 1)
 
 
-def _address(host: Column, path: Column) -> Column:
-    return F.concat(host, path)
-
-
 def judge_urls(
     pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url", most_examples: int = MOST_EXAMPLES
 ) -> DataFrame:
@@ -123,7 +119,9 @@ def judge_urls(
 
     ``rule`` is NULL and ``score`` set where the models decide; a score of 0
     and more means ``allow``.  The models learn from at most ``most_examples``
-    different URLs of each verdict, chosen by a hash.
+    different URLs of each verdict, chosen by a hash.  URLs that differ only in
+    query or fragment take turns with those of other pages, so that no page
+    crowds out the rest.  Rules see host and path, the models the whole URL.
 
     NULL, empty and malformed URLs have an empty host and path, fit no rule and
     are judged by the models like any other.  If the rules decide no URL of
@@ -131,15 +129,17 @@ def judge_urls(
     """
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     parsed = pages.select(
-        F.col(id_col).alias("_id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path")
-    ).select("_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"))
-    address = _address(F.col("host"), F.col("path"))
-    decided = parsed.where(F.col("verdict").isNotNull() & (F.length(address) <= LONGEST_EXAMPLE))
+        F.col(id_col).alias("_id"), F.coalesce(F.col(url_col), F.lit("")).alias("_url"),
+        url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"),
+    ).select("_id", "_url", "host", "path", rule.alias("rule"), verdict.alias("verdict"))
+    decided = parsed.where(F.col("verdict").isNotNull() & (F.length("_url") <= LONGEST_EXAMPLE))
+    order = [F.xxhash64("_url"), F.col("_url")]
+    turn = F.row_number().over(Window.partitionBy("host", "path").orderBy(*order))
     examples = {
         kind: [
-            r["address"]
-            for r in decided.where(F.col("verdict") == kind).select(address.alias("address")).distinct()
-            .orderBy(F.xxhash64("address"), "address").limit(most_examples).collect()
+            r["_url"]
+            for r in decided.where(F.col("verdict") == kind).select("host", "path", "_url").distinct()
+            .withColumn("turn", turn).orderBy("turn", *order).limit(most_examples).collect()
         ]
         for kind in ("allow", "block")
     }
@@ -153,7 +153,7 @@ def judge_urls(
                 yield pd.Series([None if t is None else model.difference(t) - model.threshold for t in texts], dtype="float64")
 
         # Decided URLs reach the function as NULL and cost nothing there.
-        judged = score(F.when(F.col("verdict").isNull(), address))
+        judged = score(F.when(F.col("verdict").isNull(), F.col("_url")))
     else:
         judged = F.when(F.col("verdict").isNull(), F.lit(0.0))
     return parsed.withColumn("score", judged).select(

@@ -113,3 +113,13 @@ def test_copies_of_one_url_do_not_crowd_out_others(spark, monkeypatch):
     urls = [f"http://good.test/{i}" for i in range(20)] * 30 + ["http://bad.test/1"]
     url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), RULES, most_examples=25)
     assert len(learned[-1]) == len(set(learned[-1])) == 20
+
+
+def test_models_see_the_whole_url(spark):
+    rng = random.Random(34)
+    topic = lambda bad: rng.choice(["casino", "pills", "bets"] if bad else ["news", "garden", "school"]) + prose(rng, 1)
+    urls = [f"http://{'bad' if bad else 'good'}.test/page?topic={topic(bad)}" for bad in rng.choices([0, 1], k=300)]
+    other = [(bad, f"{rng.choice(['http://', ''])}other.test/page?topic={topic(bad)}") for bad in rng.choices([0, 1], k=100)]
+    rows = list(enumerate(urls + [u for _, u in other]))
+    judged = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), RULES).collect()}
+    assert sum(judged[300 + i] == ("block" if bad else "allow") for i, (bad, _) in enumerate(other)) >= 95

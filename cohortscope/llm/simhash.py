@@ -171,6 +171,22 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int, *more: Column) -> DataFrame:
+    """``(_id, fingerprint, *more, component, component_id)`` for every row; ``component`` tells groups apart whatever their ids."""
+    prints = stored(
+        docs.select(F.col(id_col).alias("_id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint"), *more),
+        "fingerprints",
+    )
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("_id").alias("first_id")), "distinct-fingerprints")
+    links = fingerprint_links(distinct, max_bits)
+    joined = distinct.join(
+        connected_components(links).withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
+    ).withColumn("component", F.coalesce("component", "fingerprint"))
+    firsts = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = joined.select("fingerprint", "component").join(firsts, "component")
+    return prints.join(named, "fingerprint")
+
+
 def simhash_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -184,18 +200,7 @@ def simhash_groups(
     stay and share their group; a NULL id never names a group unless all ids of
     the group are NULL.  Other columns of ``docs`` are ignored.
     """
-    prints = stored(
-        docs.select(F.col(id_col).alias("_id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")),
-        "fingerprints",
-    )
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("_id").alias("first_id")), "distinct-fingerprints")
-    links = fingerprint_links(distinct, max_bits)
-    joined = distinct.join(
-        connected_components(links).withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
-    ).withColumn("component", F.coalesce("component", "fingerprint"))
-    firsts = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = joined.select("fingerprint", "component").join(firsts, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(F.col("_id").alias(id_col), "fingerprint", "component_id")
+    return _grouped(docs, id_col, text_col, shingle_words, max_bits).select(F.col("_id").alias(id_col), "fingerprint", "component_id")
 
 
 def without_near_copies(
@@ -203,13 +208,15 @@ def without_near_copies(
 ) -> DataFrame:
     """``docs`` with the document of the smallest id of each group of near copies; columns unchanged.
 
-    Rows whose id is NULL cannot be told apart and are dropped when their group
-    has a row with an id; of several rows with the surviving id one stays.
+    One row of every group stays, also where ids are NULL or shared by different
+    texts.  A row without an id stays only if its whole group has none.
     """
+    text_hash = F.xxhash64(text_col)
     kept = (
-        simhash_groups(docs, id_col, text_col, shingle_words, max_bits)
-        .select(F.col("component_id").alias(id_col))
-        .distinct()
+        _grouped(docs, id_col, text_col, shingle_words, max_bits, text_hash.alias("_hash"))
+        .groupBy("component").agg(F.min(F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_hash")).alias("first"))
+        .select(F.col("first._id").alias("_kept_id"), F.col("first._hash").alias("_kept_hash"))
     )
-    same = docs[id_col].eqNullSafe(kept[id_col])
-    return docs.join(kept, same, "left_semi").dropDuplicates([id_col])
+    hashed = docs.withColumn("_hash", text_hash)
+    same = hashed[id_col].eqNullSafe(kept["_kept_id"]) & (hashed["_hash"] == kept["_kept_hash"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates([id_col, "_hash"]).drop("_hash")

@@ -119,3 +119,12 @@ def test_empty_table_and_null_ids(spark):
     assert simhash.simhash_groups(documents(spark, [])).count() == 0
     rows = simhash.simhash_groups(documents(spark, ["a b c", "a b c", "a b c"], [None, 4, 4])).collect()
     assert [r["component_id"] for r in rows] == [4, 4, 4]
+
+
+def test_different_texts_without_or_with_shared_ids_stay(spark):
+    rng = random.Random(45)
+    texts = [prose(rng, 40) for _ in range(6)]
+    docs = documents(spark, texts + texts[:5], [None, None, None, 7, 7, 8] + [None, None, 3, 7, 7])
+    rows = simhash.without_near_copies(docs).collect()
+    assert sorted(r["text"] for r in rows) == sorted(texts)
+    assert {r["text"]: r["doc_id"] for r in rows}[texts[2]] == 3

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from cohortscope.llm import (
     bpe,
+    infill,
     language_id,
     lattice_score,
+    line_dedup,
     line_quality,
     mixing,
     personal_data,
     simhash,
+    source_audit,
     toxicity,
     url_filter,
     vector_dedup,
@@ -112,3 +115,24 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = id_remainder(F.col("doc_id"), 5) == 0
     model = language_id.fit_languages(docs.where(~held_out))
     return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def shared_line_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each document, how many are dropped because others share them, and a digest of the text left."""
+    found = line_dedup.shared_line_bitmaps(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    kept = F.coalesce(line_dedup.kept_text(F.col("text"), F.col("keep")), F.lit(""))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def infilling_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the output and of the text restored."""
+    made = infill.fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def source_term_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the terms that mark each source."""
+    return source_audit.source_differences(read_table(spark, tables_dir, "documents"))

@@ -18,6 +18,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 LONG_WORD = 200  # characters from which a heap replaces the scan
-CACHED_WORDS = 50_000
+CACHED_WORDS = 100000  # in each of two tables
 NO_MERGE = 1 << 60
 
 # White space and words as the vocabulary's normalizer and splitter define them.
@@ -56,7 +57,9 @@ class Vocabulary:
         names = sorted(self.special, key=len, reverse=True)
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         self.bytes = printable_bytes()
+        self.id_bytes: dict[str, bytes] = {text: i.to_bytes(4, "little") for text, i in self.ids.items()}
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
 
     def merge(self, symbols: list[str]) -> list[str]:
         """The parts of one word, given its characters with the suffix on the last."""
@@ -64,11 +67,8 @@ class Vocabulary:
 
     def _merge_short(self, symbols: list[str]) -> list[str]:
         rank_of = self.ranks.get
-        bounds = list(range(len(symbols) + 1))
-
-        def part(k: int) -> str:
-            return "".join(symbols[bounds[k] : bounds[k + 1]])
-
+        word = "".join(symbols)
+        bounds = [0, *accumulate(map(len, symbols))]
         ranks = [rank_of(pair, NO_MERGE) for pair in zip(symbols, symbols[1:])]
         while ranks:
             low = min(ranks)
@@ -76,11 +76,13 @@ class Vocabulary:
                 break
             k = ranks.index(low)
             del bounds[k + 1], ranks[k]
+            start, end = bounds[k], bounds[k + 1]
+            merged = word[start:end]
             if k:
-                ranks[k - 1] = rank_of((part(k - 1), part(k)), NO_MERGE)
+                ranks[k - 1] = rank_of((word[bounds[k - 1] : start], merged), NO_MERGE)
             if k < len(ranks):
-                ranks[k] = rank_of((part(k), part(k + 1)), NO_MERGE)
-        return [part(k) for k in range(len(bounds) - 1)]
+                ranks[k] = rank_of((merged, word[end : bounds[k + 2]]), NO_MERGE)
+        return [word[start:end] for start, end in zip(bounds, bounds[1:])]
 
     def _merge_long(self, symbols: list[str]) -> list[str]:
         parts: list[str | None] = list(symbols)
@@ -104,19 +106,24 @@ class Vocabulary:
         return [p for p in parts if p is not None]
 
     def word(self, text: str) -> bytes:
-        """Ids (little-endian unsigned 32-bit) of a piece of text without white space."""
-        known = self.words.get(text)
+        """Ids (little-endian unsigned 32-bit) of a piece of text without white space.
+
+        When the table of known words is full, a new one is begun and the old one
+        kept beside it.  Words still in use move over, so frequent ones stay known.
+        """
+        known = self.words.get(text) or self.older_words.get(text)
         if known is None:
-            tokens: list[str] = []
-            for found in TOKENS.findall(text):
-                symbols = [self.bytes[b] for b in found.encode()]
+            pieces = [text] if text.isalpha() else TOKENS.findall(text)
+            if len(pieces) == 1:
+                symbols = [self.bytes[b] for b in text.encode()]
                 symbols[-1] += self.suffix
-                tokens += self.merge(symbols)
-            known = np.array([self.ids[t] for t in tokens], "<u4").tobytes()
+                known = b"".join([self.id_bytes[t] for t in self.merge(symbols)])
+            else:
+                known = b"".join(map(self.word, pieces))
+        if len(text) <= LONG_WORD:
             if len(self.words) >= CACHED_WORDS:
-                self.words.clear()
-            if len(text) <= LONG_WORD:
-                self.words[text] = known
+                self.older_words, self.words = self.words, {}
+            self.words[text] = known
         return known
 
     def encode(self, text: str) -> bytes:
@@ -126,15 +133,15 @@ class Vocabulary:
         ids = []
         for piece in self.special_pattern.split(text):
             special = self.special.get(piece)
-            ids.append(self._encode_plain(piece) if special is None else np.array([special], "<u4").tobytes())
+            ids.append(self._encode_plain(piece) if special is None else special.to_bytes(4, "little"))
         return b"".join(ids)
 
     def _encode_plain(self, text: str) -> bytes:
         text = unicodedata.normalize("NFC", text)
         # Letter by letter where the whole text would get a final sigma.
         text = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
-        word, known = self.word, self.words
-        return b"".join([known.get(w) or word(w) for w in SPACES.split(text) if w])
+        word = self.word
+        return b"".join([self.words.get(w) or word(w) for w in SPACES.split(text) if w])
 
 
 class Decoder:

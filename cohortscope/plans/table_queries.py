@@ -12,7 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.operators import behaviour, cac, cohorts, feed, ltv, quality, spend, summary
+from cohortscope.operators import (
+    bands,
+    behaviour,
+    breaks,
+    cac,
+    cohorts,
+    doubles,
+    feed,
+    forecast,
+    journeys,
+    ltv,
+    quality,
+    spend,
+    summary,
+    waiting,
+)
 from cohortscope.sources.tables import read_feed, read_orders, read_spend
 
 
@@ -241,6 +256,14 @@ def ltv_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ltv.ltv_change_drivers(cohorts.customer_months(read_orders(spark, tables_dir), with_channel=True), age=2)
 
 
+def ltv_curve_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bands.ltv_curve_bands(_Inputs(spark, tables_dir).months)
+
+
+def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.revenue_forecast(_Inputs(spark, tables_dir).months, years=(2024, 2025))
+
+
 # --- summaries --------------------------------------------------------------------------------
 
 
@@ -445,6 +468,44 @@ def clean_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.drop("copies")
 
 
+def probable_double_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return doubles.probable_double_orders(clean_order_history(spark, tables_dir))
+
+
+def next_order_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return waiting.next_order_curve(clean_order_history(spark, tables_dir), until="2025-01-01")
+
+
+def channel_revenue_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breaks.channel_revenue_breaks(clean_order_history(spark, tables_dir))
+
+
+def channel_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.channel_credit(clean_order_history(spark, tables_dir))
+
+
+def frequent_channel_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.frequent_channel_paths(clean_order_history(spark, tables_dir), min_share=0.01)
+
+
+def customers_gained_lost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortscope.plans import activity
+    from cohortscope.plans.storage import job_dir
+
+    path = job_dir(spark, "monthly_customers", tables_dir)
+    activity.write_monthly_customers(clean_order_history(spark, tables_dir), path)
+    return activity.customers_gained_lost(spark, path)
+
+
+def customer_payback_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortscope.plans.ingest import write_payback_ledger
+    from cohortscope.plans.storage import job_dir
+
+    return write_payback_ledger(
+        clean_order_history(spark, tables_dir), clean_media_spend(spark, tables_dir), job_dir(spark, "payback_ledger", tables_dir)
+    )
+
+
 def summary_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cohortscope.plans.merge import summary_restatement as restate
 

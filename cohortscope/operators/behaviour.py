@@ -1,8 +1,8 @@
 """Customer behaviour after acquisition: repeat purchases, channel switching,
 RFM scores and reactivation.
 
-Measures that need each order next to its customer's first order time use the
-cohort-tagged orders (one join on ``customer_id``, skew-split by adaptive
+Channel switching needs each order next to its customer's first order time and
+uses the cohort-tagged orders (one join on ``customer_id``, skew-split by adaptive
 execution); month-level measures use the per-customer-month rollup.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortscope.functions.dates import MICROS_PER_DAY, days_between, micros_between
+from cohortscope.functions.dates import MICROS_PER_DAY, days_between, micros_between, month_text
 from cohortscope.functions.numbers import ratio
 from cohortscope.operators.cohorts import cohort_orders, customer_months
 from cohortscope.operators.ranking import lower_median, value_ranks
@@ -22,10 +22,17 @@ def second_orders(orders: DataFrame) -> DataFrame:
 
     The second order time is the earliest order strictly later than the first
     (NULL when there is none); a later order on the first day counts.
+
+    Only the two earliest times of a customer are kept, and Spark drops the
+    others before the shuffle, so an account with a large part of all orders is
+    no more work than others.
     """
-    tagged = cohort_orders(orders, keep_first_date=True).where(F.col("first_order_date").isNotNull())
-    later = F.when(F.col("order_date") > F.col("first_order_date"), F.col("order_date"))
-    return tagged.groupBy("customer_id", "cohort_month", "first_order_date").agg(F.min(later).alias("second_order_date"))
+    dated = orders.where("customer_id IS NOT NULL AND order_date IS NOT NULL").select("customer_id", "order_date")
+    nth = F.dense_rank().over(Window.partitionBy("customer_id").orderBy("order_date"))
+    firsts = dated.withColumn("nth", nth).where("nth <= 2").groupBy("customer_id").agg(
+        F.min("order_date").alias("first_order_date"), F.max(F.when(F.col("nth") == 2, F.col("order_date"))).alias("second_order_date")
+    )
+    return firsts.select("customer_id", month_text("first_order_date").alias("cohort_month"), "first_order_date", "second_order_date")
 
 
 def repeat_rate_by_cohort(orders: DataFrame, windows: tuple[int, ...] = (30, 90, 365)) -> DataFrame:

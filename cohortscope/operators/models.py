@@ -320,7 +320,9 @@ def customer_value_forecast(
     A linear model with Huber loss on log-scaled early behaviour, channel and
     calendar month, trained on the ``train`` cohorts and applied to the
     ``score`` cohorts.  The Huber loss keeps a single wholesale account from
-    setting the slope for everyone.
+    setting the slope for everyone, but follows the typical customer.  A constant
+    lifts predictions to the mean of the training customers, without accounts
+    that bring in more than a hundredth of their revenue, so that totals are right.
     """
     data = early_behaviour(orders, 90, 365)
     training, scoring = _split(data, train, score)
@@ -328,9 +330,11 @@ def customer_value_forecast(
         stages=_features()
         + [LinearRegression(featuresCol="features", labelCol="label_revenue", loss="huber", regParam=0.0, maxIter=200)]
     ).fit(training)
-    scored = model.transform(scoring)
-    return scored.select(
-        "customer_id", "cohort_month", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_value")
+    total = training.agg(F.sum("label_revenue")).first()[0] or 0.0
+    ordinary = model.transform(training).where(F.col("label_revenue") <= max(total, 0.0) / 100)
+    missed = ordinary.agg(F.avg(F.col("label_revenue") - F.col("prediction"))).first()[0] or 0.0
+    return model.transform(scoring).select(
+        "customer_id", "cohort_month", F.greatest(F.col("prediction") + missed, F.lit(0.0)).alias("predicted_value")
     )
 
 

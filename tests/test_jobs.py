@@ -37,7 +37,14 @@ def test_orders_csv_binds_by_header_and_maps_missing(spark, scratch):
     assert str(rows[1]["revenue"]) == "12.5000" and rows[1]["order_date"] == dt.datetime(2023, 1, 2)
     assert rows[2]["revenue"] is None and rows[2]["channel"] == " paid" and rows[2]["customer_id"] is None
     assert rows[2]["order_date"] == dt.datetime(2023, 1, 3, 4, 5, 6, 123456)
-    assert rows[3]["channel"] is None and rows[3]["order_date"] is None
+    assert rows[3]["channel"] == "N/A" and rows[3]["order_date"] is None
+
+
+@pytest.mark.parametrize("date", ["2023", "2023-01", "2023-02-30", "2023-1-2", "2023-01-02 10"])
+def test_orders_csv_fails_on_incomplete_dates(spark, scratch, date):
+    path = _write(os.path.join(scratch, "dates.csv"), f"order_id,order_date,customer_id,channel,revenue\n1,{date},C,x,1\n")
+    with pytest.raises(Exception, match="unparsable order_date"):
+        read_orders_csv(spark, path).collect()
 
 
 def test_csv_readers_fail_on_missing_columns_and_bad_values(spark, scratch):
@@ -47,9 +54,9 @@ def test_csv_readers_fail_on_missing_columns_and_bad_values(spark, scratch):
     bad = _write(os.path.join(scratch, "bad.csv"), "month,channel,spend\n2023-01,x,12$\n")
     with pytest.raises(Exception):
         read_spend_csv(spark, bad).collect()
-    good = _write(os.path.join(scratch, "spend.csv"), "spend,channel,month\n1.5,x,2023-01\n,y,2023-3\n")
+    good = _write(os.path.join(scratch, "spend.csv"), "spend,channel,month\n1.5,NA,2023-01\n,y,2023-3\n")
     assert sorted(map(tuple, read_spend_csv(spark, good).collect()), key=repr) == sorted(
-        [("2023-01", "x", __import__("decimal").Decimal("1.5000")), ("2023-3", "y", None)], key=repr
+        [("2023-01", "NA", __import__("decimal").Decimal("1.5000")), ("2023-3", "y", None)], key=repr
     )
 
 

@@ -34,11 +34,12 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
 
     The large step ties every greater neighbour of a node to the node's
     smallest neighbour, the small step ties the smaller ones.  The minimum is
-    combined before the shuffle and joined back, so adaptive execution can
-    split a hub that holds much of the table.
+    combined before the shuffle, stored and joined back: Spark splits a hub that
+    holds much of the table only if no aggregation stands between the join and
+    the shuffles before it.
     """
     pairs = _directed(links) if large else links
-    lows = pairs.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+    lows = stored(pairs.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low")), "lowest-neighbours")
     tied = pairs.join(lows, "a")
     if large:
         out = tied.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))

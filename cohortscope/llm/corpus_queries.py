@@ -76,7 +76,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line and word counts of every document, and whether it stays after line-by-line cleaning."""
-    measured = line_quality.measure_lines(read_table(spark, tables_dir, "documents"))
+    docs = read_table(spark, tables_dir, "documents")
+    measured = line_quality.measure_lines(docs, notices=line_quality.recurring_notices(docs))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost_share"
     )

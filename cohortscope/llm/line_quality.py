@@ -1,13 +1,17 @@
 """Cleans texts line by line, then drops documents that lose too much.
 
-A line fails if it looks like navigation (many short entries between
-separators), like boilerplate (licence notices, cookie banners and the like),
-if it stutters (many words repeat the one before), or if symbols take up too
-much of it.  Repeats of an earlier line fail too.
+A line fails if it is punctuated like a list or a fragment rather than a
+sentence, if it looks like navigation (many short entries between separators)
+or boilerplate, if it stutters (many words repeat the one before), or if symbols
+take up too much of it.  Repeats of an earlier line fail too.
 What is left is the cleaned text.  A document that loses more than a given
 share of its characters this way was mostly such lines.
 
-Everything is an expression on the text column, so it runs inside the scan's
+Boilerplate is known by some common phrases, and learned from the documents: a
+short line that stands between many different neighbours is page furniture,
+while lines of copied documents keep theirs.
+
+The rules are expressions on the text column, so they run inside the scan's
 stage without a shuffle.
 """
 
@@ -29,6 +33,10 @@ BOILERPLATE = (
 )
 SEPARATORS = r"[|>»•·]"
 MOST_SEPARATORS = 3  # per line; more of them, every few words, are navigation
+SENTENCE_END = r"[.!?…:;。！？।؟][^\p{L}\p{N}]*$"
+LIST_MARK = r"[,;、،]"
+FRAGMENT_WORDS = 8  # a line with fewer words needs a closing mark; longer prose may lack one
+NOTICE_CHARS = 200  # longer lines are never learned as boilerplate
 MOST_STUTTER = 0.3  # of a line's words
 MOST_SYMBOL_SHARE = 0.1  # of a line's characters other than white space
 
@@ -76,29 +84,52 @@ def first_lines(lines: Column) -> Column:
     return F.array_distinct(worded)
 
 
-def line_fails(line: Column) -> Column:
-    """Whether a line is navigation, boilerplate, stutter or full of symbols."""
+def recurring_notices(docs: DataFrame, text_col: str = "text", least_share: float = 0.001, least_places: int = 20) -> list[int]:
+    """Hashes of short lines that occur between many different neighbours.
+
+    A line needs ``least_places`` different pairs of neighbours, and that many
+    per document as ``least_share`` says.  A document has a limited number of
+    lines, so at most its average divided by that share can qualify: a short list.
+    """
+    lines = F.filter(F.split(F.col(text_col), "\n"), lambda line: line.rlike(WORD))
+    near = lambda lines: F.transform(lines, lambda line, i: F.struct(
+        F.xxhash64(F.btrim(line)).alias("line"), F.length(line).alias("chars"),
+        F.xxhash64(F.get(lines, i - 1), F.get(lines, i + 1)).alias("place"),
+    ))
+    places = docs.select(F.inline(bind(lines, near))).where(F.col("chars") <= NOTICE_CHARS).groupBy("line").agg(
+        F.approx_count_distinct("place").alias("places")
+    ).where(F.col("places") >= least_places)
+    least = least_share * docs.count()
+    return [row["line"] for row in places.where(F.col("places") >= least).select("line").collect()]
+
+
+def line_fails(line: Column, notices: list[int] | None = None) -> Column:
+    """Whether a line is a list, a fragment, navigation, boilerplate (``notices`` among it), stutter or full of symbols."""
     solid = F.length(F.regexp_replace(line, SPACE, ""))
     separators = F.regexp_count(line, F.lit(SEPARATORS))
     navigation = (separators > MOST_SEPARATORS) & (F.regexp_count(line, F.lit(WORD)) < 4 * separators)
     lower = F.lower(line)
-    notice = F.lit(False)
+    notice = F.xxhash64(F.btrim(line)).isin(notices) if notices else F.lit(False)
     for phrase in BOILERPLATE:
         notice = notice | lower.contains(phrase)
     symbols = F.regexp_count(line, F.lit(SYMBOLS)) > solid * MOST_SYMBOL_SHARE
-    stutter = bind(
+    listed = F.regexp_count(line, F.lit(LIST_MARK))
+    stutter_or_list = bind(
         words_of(line),
-        lambda words: F.size(F.filter(words, lambda w, i: F.get(words, i - 1).eqNullSafe(w))) > F.size(words) * MOST_STUTTER,
+        lambda words: (F.size(F.filter(words, lambda w, i: F.get(words, i - 1).eqNullSafe(w))) > F.size(words) * MOST_STUTTER)
+        | (~line.rlike(SENTENCE_END) & ((F.size(words) < FRAGMENT_WORDS) | (3 * listed >= F.size(words)))),
     )
-    return navigation | notice | symbols | stutter
+    return navigation | notice | symbols | stutter_or_list
 
 
 def measure_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_lost: float = 0.5,
-    fewest_words: int = 20, most_repeated: float = 0.3,
+    fewest_words: int = 20, most_repeated: float = 0.3, notices: list[int] | None = None,
 ) -> DataFrame:
     """Counts, cleaned text and verdict for every row of ``docs``.
 
+    ``notices`` are the lines that :func:`recurring_notices` found to be boilerplate.
+
     Columns: ``id_col``, ``n_words``, ``word_chars`` (characters in words),
     ``n_symbols``, ``n_dup_lines`` (lines with a word that repeat an earlier
     line), ``n_repeat_words`` (words in eight-word passages found more than
@@ -123,7 +154,7 @@ def measure_lines(
         repeated_words(F.col("_words")).cast("long").alias("n_repeat_words"),
     )
     cleaned = measured.withColumn(
-        "clean_text", F.array_join(F.filter("_first", lambda line: ~line_fails(line)), "\n")
+        "clean_text", F.array_join(F.filter("_first", lambda line: ~line_fails(line, notices)), "\n")
     )
     lost = F.when(F.col("word_chars") > 0, 1 - solid(F.col("clean_text")) / F.col("word_chars")).otherwise(F.lit(0.0))
     failed = (F.col("n_words") < fewest_words) | (100 * F.col("n_repeat_words") > round(100 * most_repeated) * F.col("n_words"))

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortscope.llm.common import stored, word_count
+from cohortscope.llm.common import free_name, stored, word_count
 
 GROUP_ROWS = 2000  # documents of a group on the first level, on average
 RESIDUAL_ROWS = 32  # documents that a group leaves open for the next level
@@ -213,14 +213,15 @@ def mix_documents(
     Takes the options of :func:`mix_copies`.  Rows that share an id also share
     the number of copies of one of them; rows with a NULL id are treated alike.
     """
+    times, copy = free_name(docs, "_copies"), free_name(docs, "_copy")
     copies = (
         mix_copies(docs, weights, id_col, source_col, text_col, **options)
         .where("copies > 0")
         .groupBy(F.col(id_col).alias("_taken_id"))
-        .agg(F.max("copies").alias("_copies"))
+        .agg(F.max("copies").alias(times))
     )
     return (
         docs.join(copies, docs[id_col].eqNullSafe(copies["_taken_id"]))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), times)))
         .select(*[docs[c] for c in docs.columns])
     )

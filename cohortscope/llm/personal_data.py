@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.llm.common import SPACE, stored
+from cohortscope.llm.common import SPACE, free_name, stored
 
 LOCAL = r"[A-Za-z0-9._%+-]"
 # \G or a look-behind starts a match only where a run of its characters starts, which finds the
@@ -166,15 +166,17 @@ def credible_patterns(seen: DataFrame, least_credit: float, least_seeds: int) ->
     ``seen`` has a row for every place: ``pattern``, ``identifier`` and ``seed``
     (1 where a format was recognised).  A pattern also needs ``least_seeds``
     different seeds, so that copies of one text prove nothing.
+
+    Credits are stored before they are joined to the graph, so that Spark can
+    split a pattern or identifier that holds much of it.
     """
     edges = stored(seen.groupBy("pattern", "identifier").agg(F.max("seed").alias("seed")), "pattern-graph")
-    credit = edges.select("identifier", F.col("seed").cast("double").alias("credit")).groupBy("identifier").agg(
-        F.max("credit").alias("credit")
-    )
+    credit = stored(edges.groupBy("identifier").agg(F.max("seed").cast("double").alias("credit")), "identifier-credit")
     scored = None
     for _ in range(ROUNDS):
-        scored = edges.join(credit, "identifier").groupBy("pattern").agg(
-            F.avg("credit").alias("credit"), F.sum("seed").alias("seeds")
+        scored = stored(
+            edges.join(credit, "identifier").groupBy("pattern").agg(F.avg("credit").alias("credit"), F.sum("seed").alias("seeds")),
+            "pattern-credit",
         )
         credit = stored(
             edges.join(scored.select("pattern", F.col("credit").alias("from_pattern")), "pattern").groupBy("identifier")
@@ -246,11 +248,12 @@ def masked(text: Column, spans: Column) -> Column:
 
 def without_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with all personal data in the text masked; other columns and the number of rows unchanged."""
+    name = free_name(docs, "_spans")
     found = (
         personal_spans(docs, id_col, text_col, **options).where(F.size("spans") > 0)
-        .select(F.col(id_col).alias("_found_id"), F.col("text_hash").alias("_found_hash"), F.col("spans").alias("_spans"))
+        .select(F.col(id_col).alias("_found_id"), F.col("text_hash").alias("_found_hash"), F.col("spans").alias(name))
         .dropDuplicates(["_found_id", "_found_hash"])
     )
     same = docs[id_col].eqNullSafe(found["_found_id"]) & (F.xxhash64(docs[text_col]) == found["_found_hash"])
-    clean = F.when(F.col("_spans").isNull(), docs[text_col]).otherwise(masked(docs[text_col], F.col("_spans")))
+    clean = F.when(found[name].isNull(), docs[text_col]).otherwise(masked(docs[text_col], found[name]))
     return docs.join(found, same, "left").select(*[clean.alias(c) if c == text_col else docs[c] for c in docs.columns])

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from cohortscope.llm.common import stored
+from cohortscope.llm.common import free_name, stored
 from cohortscope.llm.components import (
     BLOCK_ROWS,
     connected_components,
@@ -211,12 +211,12 @@ def without_near_copies(
     One row of every group stays, also where ids are NULL or shared by different
     texts.  A row without an id stays only if its whole group has none.
     """
-    text_hash = F.xxhash64(text_col)
+    text_hash, name = F.xxhash64(text_col), free_name(docs, "_hash")
     kept = (
         _grouped(docs, id_col, text_col, shingle_words, max_bits, text_hash.alias("_hash"))
         .groupBy("component").agg(F.min(F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_hash")).alias("first"))
         .select(F.col("first._id").alias("_kept_id"), F.col("first._hash").alias("_kept_hash"))
     )
-    hashed = docs.withColumn("_hash", text_hash)
-    same = hashed[id_col].eqNullSafe(kept["_kept_id"]) & (hashed["_hash"] == kept["_kept_hash"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates([id_col, "_hash"]).drop("_hash")
+    hashed = docs.withColumn(name, text_hash)
+    same = hashed[id_col].eqNullSafe(kept["_kept_id"]) & (hashed[name] == kept["_kept_hash"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates([id_col, name]).drop(name)

@@ -32,9 +32,9 @@ LETTERS = re.compile(r"[^\W\d_]+")
 REPEAT = 3  # times every byte of a window is written
 LEVEL = 3
 SHORTEST = 3  # letters of the shortest word that counts
-LONGEST = 40  # longer words share the thresholds of this length
+LONGEST = 40  # letters of a window; longer runs of letters are searched window by window
+HIDDEN = 4  # bytes by which the toxic dictionary must win for a closer look at such a window
 TOXIC_BYTES, ORDINARY_BYTES = 16_384, 65_536
-TOXIC_WORDS, ORDINARY_WORDS = 2_000, 20_000
 CACHED_WORDS = 300_000
 SOFTNESS = 1.5  # evidence that moves a score from 0.5 to 0.73
 
@@ -75,18 +75,42 @@ class ToxicityModel:
 
     def lengths(self, word: str) -> tuple[int, int, int]:
         """Length of the word and of its window compressed with either dictionary."""
-        text = window(word[:LONGEST])
-        return min(len(word), LONGEST), len(self._compress[0](text)), len(self._compress[1](text))
+        text = window(word)
+        return len(word), len(self._compress[0](text)), len(self._compress[1](text))
+
+    def word_evidence(self, word: str) -> float:
+        """Evidence of one run of letters.
+
+        A run too long for a word may be several without blanks between them.
+        It is read in overlapping windows, and where the toxic dictionary is of
+        use, the part that resembles toxic writing most is looked for.
+        """
+        if len(word) < SHORTEST:
+            return 0.0
+        if len(word) <= LONGEST:
+            return self.evidence.get(self.lengths(word), 0.0)
+        total, start = 0.0, 0
+        while start < len(word):
+            piece = word[start : start + LONGEST]
+            _, toxic, ordinary = self.lengths(piece)
+            value, end = 0.0, 0
+            if ordinary - toxic >= HIDDEN:
+                parts = ((a, b) for a in range(len(piece)) for b in range(a + SHORTEST, min(a + LONGEST // 2, len(piece)) + 1))
+                value, end = max((self.evidence.get(self.lengths(piece[a:b]), 0.0), b) for a, b in parts)
+            total += value
+            start += end if value else LONGEST // 2
+        return total
 
     def text_evidence(self, text: str | None) -> float:
         known, total = self._known, 0.0
         for word in LETTERS.findall((text or "").lower()):
             value = known.get(word)
             if value is None:
-                value = self.evidence.get(self.lengths(word), 0.0) if len(word) >= SHORTEST else 0.0
+                value = self.word_evidence(word)
                 if len(known) >= CACHED_WORDS:
                     known.clear()
-                known[word] = value
+                if len(word) <= LONGEST:
+                    known[word] = value
             total += value
         return total
 
@@ -133,10 +157,14 @@ def _surprise(t: Column, o: Column, share: float) -> Column:
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    most_examples: int = 4000,
+    most_examples: int = 4000, most_toxic_words: int = 2_000, most_ordinary_words: int = 20_000,
 ) -> ToxicityModel:
     """Trains on at most ``most_examples`` toxic and twice as many ordinary documents.
 
+    The dictionaries are made from the ``most_toxic_words`` and
+    ``most_ordinary_words`` that occur most in these examples, several times what
+    they have room for; the thresholds are calibrated on all words.
+
     ``labels`` names the documents to learn from, with 1 for toxic and 0 for
     ordinary; other labels and ids without a document are ignored.  Without
     examples of both classes the model gives every text the score 0.
@@ -151,9 +179,9 @@ def fit_toxicity(
     rate = F.col("toxic") / (F.col("toxic") + F.col("ordinary"))
     typical = (
         counts.where((rate > min(2 * share, 0.9)) & (_surprise(F.col("toxic"), F.col("ordinary"), share) >= math.log(totals["words"])))
-        .orderBy(F.desc("toxic"), "word").limit(TOXIC_WORDS).collect()
+        .orderBy(F.desc("toxic"), "word").limit(most_toxic_words).collect()
     )
-    usual = counts.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").limit(ORDINARY_WORDS).collect()
+    usual = counts.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").limit(most_ordinary_words).collect()
     if not typical:
         return ToxicityModel(b"", b"")
     model = ToxicityModel(
@@ -172,7 +200,7 @@ def fit_toxicity(
             yield pd.DataFrame(found, columns=["length", "toxic_length", "ordinary_length"])
 
     cells = (
-        counts.select(lengths("word").alias("at"), "toxic", "ordinary").groupBy("at")
+        counts.where(F.length("word") <= LONGEST).select(lengths("word").alias("at"), "toxic", "ordinary").groupBy("at")
         .agg(F.sum("toxic").alias("t"), F.sum("ordinary").alias("o"))
         .where((F.col("t") > 0) & (_surprise(F.col("t"), F.col("o"), share) > 5)).collect()
     )

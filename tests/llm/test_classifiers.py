@@ -35,6 +35,14 @@ def test_toxicity_of_held_out_texts(spark):
     right = sum((scores[i] >= 0.5) == bool(labels[i]) for i in range(400, 600))
     assert right >= 196
     assert all(scores[600 + i] < 0.5 for i in range(len(ODD_TEXTS)))
+
+    model.prepare()
+    plain = "".join(prose(rng, 30).split())
+    assert model.text_evidence(plain) == 0
+    learned = [rude for rude in RUDE if model.lengths(rude)[1] < model.lengths(rude)[2]]
+    assert len(learned) >= 3
+    for rude in learned:  # also within a run of letters without blanks
+        assert model.text_evidence(plain + rude + plain) >= model.text_evidence(rude) > 0
     kept = toxicity.without_toxic(docs, model)
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {i for i, s in scores.items() if s < 0.5}

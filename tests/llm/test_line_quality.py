@@ -53,5 +53,30 @@ def test_verdicts(spark):
     assert rows[0]["clean_text"] == clean and rows[3]["clean_text"] == clean
 
 
+def test_punctuation(spark):
+    rng = random.Random(13)
+    keywords = "\n".join(prose(rng, 4) for _ in range(12))
+    one_line = ", ".join(prose(rng, 2) for _ in range(30))
+    unfinished = "\n".join(prose(rng, 25) for _ in range(4))
+    rows = line_quality.measure_lines(documents(spark, [keywords, one_line, unfinished])).orderBy("doc_id").collect()
+    assert [r["kept"] for r in rows] == [False, False, True]
+    assert rows[2]["clean_text"] == unfinished
+
+
+def test_boilerplate_is_learned_from_its_surroundings(spark):
+    rng = random.Random(14)
+    notice = "Brought to you by the friends of the harbour museum."
+    page = lambda: [prose(rng, 30) + "." for _ in range(3)]
+    copied = "\n".join(page())
+    texts = ["\n".join([*page(), notice, *page()]) for _ in range(40)] + [copied] * 200
+    docs = documents(spark, texts)
+    notices = line_quality.recurring_notices(docs)
+    assert len(notices) == 1
+    rows = line_quality.measure_lines(docs, notices=notices).collect()
+    assert all(r["kept"] and notice not in r["clean_text"] for r in rows)
+    assert all(r["clean_text"] == copied for r in rows if r["doc_id"] >= 40)
+
+
 def test_empty_table(spark):
     assert line_quality.measure_lines(documents(spark, [])).count() == 0
+    assert line_quality.recurring_notices(documents(spark, [])) == []

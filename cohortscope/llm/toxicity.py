@@ -33,7 +33,7 @@ REPEAT = 3  # times every byte of a window is written
 LEVEL = 3
 SHORTEST = 3  # letters of the shortest word that counts
 LONGEST = 40  # letters of a window; longer runs of letters are searched window by window
-HIDDEN = 4  # bytes by which the toxic dictionary must win for a closer look at such a window
+HIDDEN = 4  # bytes that the toxic dictionary must save for a closer look at such a window
 TOXIC_BYTES, ORDINARY_BYTES = 16_384, 65_536
 CACHED_WORDS = 300_000
 SOFTNESS = 1.5  # evidence that moves a score from 0.5 to 0.73
@@ -45,11 +45,13 @@ def window(word: str) -> bytes:
 
 def train_dictionary(words: list[tuple[str, int]], size: int) -> bytes:
     """A dictionary trained on ``words``, each as often as given."""
-    samples = [window(w) for w, n in words for _ in range(n)]
+    windows = b"".join(window(w) for w, _ in words)
+    if len(windows) <= size:  # training would only leave some of them out
+        return windows
     try:
-        return zstandard.train_dictionary(size, samples).as_bytes()
-    except zstandard.ZstdError:  # too few examples to train on: their text is the dictionary
-        return b"".join(dict.fromkeys(samples))[-size:]
+        return zstandard.train_dictionary(size, [window(w) for w, n in words for _ in range(n)]).as_bytes()
+    except zstandard.ZstdError:  # too few examples to train on
+        return windows[-size:]
 
 
 @dataclass
@@ -71,6 +73,7 @@ class ToxicityModel:
             dictionary = zstandard.ZstdCompressionDict(content)
             dictionary.precompute_compress(compression_params=frame)
             self._compress.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=frame).compress)
+        self._compress_alone = zstandard.ZstdCompressor(compression_params=frame).compress
         self._known: dict[str, float] = {}
 
     def lengths(self, word: str) -> tuple[int, int, int]:
@@ -92,9 +95,8 @@ class ToxicityModel:
         total, start = 0.0, 0
         while start < len(word):
             piece = word[start : start + LONGEST]
-            _, toxic, ordinary = self.lengths(piece)
-            value, end = 0.0, 0
-            if ordinary - toxic >= HIDDEN:
+            text, value, end = window(piece), 0.0, 0
+            if len(self._compress_alone(text)) - len(self._compress[0](text)) >= HIDDEN:
                 parts = ((a, b) for a in range(len(piece)) for b in range(a + SHORTEST, min(a + LONGEST // 2, len(piece)) + 1))
                 value, end = max((self.evidence.get(self.lengths(piece[a:b]), 0.0), b) for a, b in parts)
             total += value

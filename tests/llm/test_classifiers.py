@@ -39,9 +39,7 @@ def test_toxicity_of_held_out_texts(spark):
     model.prepare()
     plain = "".join(prose(rng, 30).split())
     assert model.text_evidence(plain) == 0
-    learned = [rude for rude in RUDE if model.lengths(rude)[1] < model.lengths(rude)[2]]
-    assert len(learned) >= 3
-    for rude in learned:  # also within a run of letters without blanks
+    for rude in RUDE:  # also within a run of letters without blanks
         assert model.text_evidence(plain + rude + plain) >= model.text_evidence(rude) > 0
     kept = toxicity.without_toxic(docs, model)
     assert kept.columns == docs.columns

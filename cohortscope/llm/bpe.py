@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 LONG_WORD = 200  # characters from which a heap replaces the scan
-CACHED_WORDS = 100000  # in each of two tables
+CACHED_WORDS = 100_000  # in each of two tables
 NO_MERGE = 1 << 60
 
 # White space and words as the vocabulary's normalizer and splitter define them.
@@ -195,6 +195,24 @@ def decoder(docs: DataFrame, vocabulary: str):
     return decode
 
 
+def round_trip(docs: DataFrame, vocabulary: str):
+    """A function from a text column to ``token_ids`` and the text ``decoded`` from them.
+
+    One Python worker does both, which takes half the memory of two functions in a row.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @arrow_udf("token_ids binary, decoded string")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocab, decoder = Vocabulary(shared.value), Decoder(shared.value)
+        for texts in batches:
+            ids = [vocab.encode(t.as_py() or "") for t in texts]
+            decoded = [decoder.decode(i) for i in ids]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["token_ids", "decoded"])
+
+    return code
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` (see :func:`encoder`) and ``n_tokens``.
 

@@ -41,11 +41,10 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the token ids and of the text decoded from them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    vocabulary = bpe.read_vocabulary()
-    encoded = bpe.encode_texts(docs, vocabulary).drop("text")
-    decoded = encoded.withColumn("decoded", bpe.decoder(docs, vocabulary)(F.col("token_ids")))
-    return decoded.select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    coded = docs.select("doc_id", bpe.round_trip(docs, bpe.read_vocabulary())("text").alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
+        "doc_id", bpe.token_count(F.col("token_ids")).alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

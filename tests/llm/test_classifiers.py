@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import random
 
 import pytest
@@ -36,11 +37,12 @@ def test_toxicity_of_held_out_texts(spark):
     assert right >= 196
     assert all(scores[600 + i] < 0.5 for i in range(len(ODD_TEXTS)))
 
-    model.prepare()
+    reader = copy.copy(model)  # a prepared model can no longer be sent to tasks
+    reader.prepare()
     plain = "".join(prose(rng, 30).split())
-    assert model.text_evidence(plain) == 0
+    assert reader.text_evidence(plain) == 0
     for rude in RUDE:  # also within a run of letters without blanks
-        assert model.text_evidence(plain + rude + plain) >= model.text_evidence(rude) > 0
+        assert reader.text_evidence(plain + rude + plain) >= reader.text_evidence(rude) > 0
     kept = toxicity.without_toxic(docs, model)
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {i for i, s in scores.items() if s < 0.5}

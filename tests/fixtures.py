@@ -1,7 +1,7 @@
-"""Small hand-built inputs.
+"""Small inputs that can be checked by hand.
 
-``sample_*`` are ten orders and twenty spend rows of a toy shop, small enough to
-check by hand.  ``edge_*`` are made up for the tests to hit one rule per row:
+``sample_*`` are ten orders and twenty spend rows of a toy shop, published sample
+values whose summary is known.  ``edge_*`` are made up for the tests to hit one rule per row:
 a later order listed first, an undated order, a same-day tie, a refund, a
 duplicate row, a month without spend, a month with zero spend, an order
 without a customer and an order with NULL revenue.

@@ -9,7 +9,9 @@ inequality applies:
 2. A vector is copied to another cell only if a partner could live there, which
    needs that pivot to be at most ``2 r`` farther away than its own.  The
    distance to the plane between both pivots gives a second, sharper bound.
-3. Cells are compared independently, block by block.
+3. A table too large for the pivots that one task can hold is partitioned again,
+   every cell by pivots of its own, until cells are small.
+4. Cells are compared independently, block by block.
 
 The bounds only exclude pairs that cannot link, so the result does not depend
 on the pivots.  Equal vectors are compared once.
@@ -30,7 +32,9 @@ from cohortscope.llm.common import stored
 from cohortscope.llm.components import BLOCK_ROWS, connected_components, home_labels, linked_blocks, split_crowded
 
 CELL_ROWS = 1000  # vectors of a cell to aim for
-MOST_PIVOTS = 1024
+MOST_PIVOTS = 1024  # of one cell, or of the whole table at first; more vectors take more levels, not more pivots
+PART_ROWS = 100_000  # rows of a cell that one task partitions again
+PATH_BASE = 4096  # cells of a cell are numbered below this
 SLACK = 1e-6  # keeps rounding from excluding a copy
 
 
@@ -44,6 +48,19 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def separated(units: np.ndarray, radius: float) -> np.ndarray:
+    """Those of ``units`` that make good pivots: no two are within twice the link distance.
+
+    Pivots inside one dense group would all copy that group to their cells.
+    """
+    gap = min(2 * radius, 1)
+    free = np.ones(len(units), bool)
+    for at in range(len(units)):
+        if free[at]:
+            free[at + 1 :] &= units[at + 1 :] @ units[at] < 1 - gap * gap / 2
+    return units[free]
+
+
 def cells_of(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
     """The home cell of every vector, and a mask of the cells it belongs to.
 
@@ -81,13 +98,75 @@ def _spread(pivots: dict[tuple, np.ndarray], radius: float):
                     copies = some.take(pa.array(row))
                     own = pa.array(cell == home[row])
                     yield pa.RecordBatch.from_arrays(
-                        [*copies.columns, pa.array(cell, pa.int32()), own, own],
-                        names=[*copies.schema.names, "cell", "home", "native"],
+                        [*copies.columns, pa.array(cell, pa.int64()), own, own, pa.array((cell != home[row]).astype(np.int64))],
+                        names=[*copies.schema.names, "cell", "home", "native", "away"],
                     )
 
     return spread
 
 
+def _spread_again(level: int, radius: float):
+    """Copies the rows of every cell to the cells inside it; the cell's pivots must come before its rows."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell_key, found, pivots = None, [], None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = np.stack([batch.column(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("kind", "cell", "part", "pivot")])
+            starts = np.append(0, np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1)
+            for start, end in zip(starts, np.append(starts[1:], batch.num_rows)):
+                if cell_key != tuple(keys[:3, start]):
+                    cell_key, found, pivots = tuple(keys[:3, start]), [], None
+                size = batch.column("size")[int(start)].as_py()
+                if keys[3, start]:
+                    found.append(_unit(_matrix(batch.column("vector").slice(start, end - start), size)))
+                    continue
+                if pivots is None and found:
+                    pivots = separated(np.concatenate(found), radius)
+                for at in range(start, end, 1000):
+                    some = batch.slice(at, min(1000, end - at))
+                    if pivots is None:
+                        home, member = np.zeros(some.num_rows, np.int64), np.ones((some.num_rows, 1), bool)
+                    else:
+                        home, member = cells_of(_unit(_matrix(some.column("vector"), size)), pivots, radius)
+                    row, cell = np.nonzero(member)
+                    copies = some.take(pa.array(row))
+                    own = cell == home[row]
+                    new = {
+                        "cell": pa.array((copies.column("cell").to_numpy() + 1) * PATH_BASE + cell),
+                        "home": pa.array(own), "native": pa.array(own),
+                        "away": pa.array(copies.column("away").to_numpy() | np.where(own, 0, 1 << level)),
+                    }
+                    names = [n for n in copies.schema.names if n not in ("kind", "part", "pivot")]
+                    yield pa.RecordBatch.from_arrays([new.get(n, copies.column(n)) for n in names], names=names)
+
+    return spread
+
+
+def _divide(cells: DataFrame, level: int, radius: float) -> DataFrame:
+    """Partitions every cell again by pivots of its own, about one for :data:`CELL_ROWS` rows.
+
+    The pivots are rows of the cell that a hash picks.  A large cell is shared
+    out to several tasks, each of which gets all of its pivots.
+    """
+    keys = ["label", "size", "cell"]
+    cells = stored(cells, "cells")
+    sizes = stored(cells.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")), "cell-sizes")
+    known = cells.join(sizes, keys).withColumn("kind", F.xxhash64("label", "size"))
+    parts = F.ceil(F.col("_rows") / PART_ROWS).cast("int")
+    chance = F.least(F.lit(MOST_PIVOTS), F.ceil(F.col("_rows") / CELL_ROWS)) / F.col("_rows")
+    drawn = F.pmod(F.xxhash64("first_id", F.lit(level)), F.lit(1 << 40)) / F.lit(float(1 << 40)) < chance
+    rows = known.withColumn("part", F.pmod(F.xxhash64("first_id"), parts).cast("int")).withColumn("pivot", F.lit(False))
+    pivots = known.where(drawn).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumn("pivot", F.lit(True))
+    order = ["kind", "cell", "part"]
+    return (
+        rows.unionByName(pivots).drop("_rows").select(*cells.columns, *order[::2], "pivot")
+        .repartition(*order).sortWithinPartitions(*order, F.desc("pivot"))
+        .mapInArrow(_spread_again(level, radius), cells.schema)
+    )
+
+
 def _compare(min_cosine: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for homes, rows in linked_blocks(batches, ["label", "size", "cell", "part"]):
@@ -101,6 +180,8 @@ def _compare(min_cosine: float):
                 linked = near @ _unit(_matrix(some["vector"], size)).T >= min_cosine
                 ids = (near_id.to_numpy(zero_copy_only=False), own_id.to_numpy(zero_copy_only=False))
                 linked &= ids[0][:, None] != ids[1]
+                # Two visitors of a larger cell meet in another one.
+                linked &= (rows["away"].to_numpy()[:, None] & some["away"].to_numpy()) == 0
                 if not linked.any():
                     continue
                 labels, of_rows = home_labels(linked)
@@ -149,19 +230,23 @@ def vector_links(
         .where(F.col("first_id").isNotNull()),
         "distinct-vectors",
     )
-    n_pivots = min(MOST_PIVOTS, math.ceil(distinct.count() / CELL_ROWS))
+    wanted = math.ceil(distinct.count() / CELL_ROWS)
+    n_pivots = min(MOST_PIVOTS, wanted)
     sample = distinct.orderBy(F.xxhash64("first_id", "label")).select("label", "size", "vector").limit(n_pivots).collect()
     by_kind: dict[tuple, list] = {}
     for r in sample:
         by_kind.setdefault((r["label"], r["size"]), []).append(r["vector"])
-    pivots = {kind: np.unique(_unit(np.array(v, np.float64)), axis=0) for kind, v in by_kind.items()}
-
     radius = math.sqrt(2 - 2 * min_cosine)
+    pivots = {kind: separated(_unit(np.array(v, np.float64)), radius) for kind, v in by_kind.items()}
     schema = T.StructType(distinct.schema.fields + [
-        T.StructField("cell", T.IntegerType()), T.StructField("home", T.BooleanType()), T.StructField("native", T.BooleanType()),
+        T.StructField("cell", T.LongType()), T.StructField("home", T.BooleanType()), T.StructField("native", T.BooleanType()),
+        T.StructField("away", T.LongType()),
     ])
     keys = ["label", "size", "cell"]
-    cells = split_crowded(distinct.mapInArrow(_spread(pivots, radius), schema), keys, F.xxhash64("first_id"))
+    cells, level = distinct.mapInArrow(_spread(pivots, radius), schema), 1
+    while wanted > MOST_PIVOTS**level:
+        cells, level = _divide(cells, level, radius), level + 1
+    cells = split_crowded(cells, keys, F.xxhash64("first_id"))
     id_type = rows.schema["_id"].dataType
     found = stored(
         cells.repartition(*keys, "part").sortWithinPartitions(*keys, "part", F.desc("home"))

@@ -61,5 +61,37 @@ def test_links_equal_brute_force(spark, monkeypatch, cell, block):
     assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in got} == _expected(rows)
 
 
+@pytest.mark.parametrize("part", [100_000, 30])
+def test_cells_divided_again_lose_no_link(spark, monkeypatch, part):
+    monkeypatch.setattr(vector_dedup, "CELL_ROWS", 10)
+    monkeypatch.setattr(vector_dedup, "MOST_PIVOTS", 6)
+    monkeypatch.setattr(vector_dedup, "PART_ROWS", part)
+    rows = _rows(400)
+    got = vector_dedup.vector_links(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in got} == _expected(rows)
+
+
+def test_cells_stay_small_as_vectors_multiply(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CELL_ROWS", 50)
+    monkeypatch.setattr(vector_dedup, "MOST_PIVOTS", 8)
+    largest, split = [], vector_dedup.split_crowded
+
+    def watched(cells, keys, order):
+        largest.append(cells.where("home").groupBy(*keys).count().agg({"count": "max"}).first()[0])
+        return split(cells, keys, order)
+
+    monkeypatch.setattr(vector_dedup, "split_crowded", watched)
+    vectors = np.random.default_rng(3).normal(size=(6400, 24))
+    for n in (400, 6400):
+        rows = [(i, v.tolist(), 0, "", "") for i, v in enumerate(vectors[:n])]
+        vector_dedup.vector_links(spark.createDataFrame(rows, SCHEMA), min_cosine=0.9999)
+    assert largest[1] < 4 * largest[0]
+
+
+def test_pivots_of_one_dense_group_are_thinned():
+    near = np.array([[1.0, 0.0], [0.999, 0.0447], [0.0, 1.0]])
+    assert vector_dedup.separated(near, 0.2).tolist() == [[1.0, 0.0], [0.0, 1.0]]
+
+
 def test_empty_table(spark):
     assert vector_dedup.vector_links(spark.createDataFrame([], SCHEMA)).count() == 0

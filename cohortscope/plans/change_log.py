@@ -15,14 +15,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.dates import month_text
 from cohortscope.functions.frames import checkpointed
+from cohortscope.plans.storage import publish_run, published_runs
 
-RUN_SCHEMA = "run int, folder string, last_batch long"
 VERSION_SCHEMA = (
     "file_name string, line_no long, ingested_at timestamp_ntz, order_id long, order_date timestamp_ntz, "
     "customer_id string, revenue decimal(18,4)"
@@ -71,13 +70,7 @@ class ChangeLog:
         self.spark, self.path = spark, path.rstrip("/")
 
     def _runs(self) -> list[Row]:
-        """Published runs, oldest first; one short row each."""
-        try:
-            return self.spark.read.schema(RUN_SCHEMA).parquet(f"{self.path}/published").orderBy("run").collect()
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
+        return published_runs(self.spark, self.path)
 
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(*[f"{run['folder']}/{table}" for run in self._runs()])
@@ -95,8 +88,7 @@ class ChangeLog:
         return self.spark.read.parquet(f"{self._runs()[-1]['folder']}/figures")
 
     def _publish(self, run: int, folder: str, last_batch: int) -> None:
-        done = self.spark.createDataFrame([(run, folder, last_batch)], RUN_SCHEMA)
-        done.coalesce(1).write.mode("append").parquet(f"{self.path}/published")
+        publish_run(self.spark, self.path, run, folder, last_batch)
 
     def start(self, history: DataFrame) -> None:
         """Stores the figures of the order history alone; does nothing if that has been done."""

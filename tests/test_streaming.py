@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortscope.operators import cohorts, feed
 from cohortscope.plans import merge
+from cohortscope.plans.storage import published_runs
 from cohortscope.sources.tables import FEED_SCHEMA
 from cohortscope.streaming import feed_stream
 
@@ -94,8 +96,41 @@ def test_refresh_shows_complete_versions_only(spark, scratch, landing):
     rows = _bag(first)
     assert rows
     # A version that is still being written has no number yet.
-    first.limit(1).write.parquet(merge._version_path(state, 9 * 10**18))
+    unfinished = first.limit(1).withColumn("bucket", F.lit(0))
+    unfinished.write.partitionBy("bucket").parquet(merge._version_path(state, 9 * 10**18))
     assert _bag(merge.latest_cohort_orders(spark, state)) == rows
     _land(spark, landing, 2)
     again = merge.refresh_cohort_orders(spark, history, landing, state)
     assert len(_bag(again)) == len(rows) + 2
+
+
+def test_refresh_writes_only_buckets_of_changed_customers(spark, scratch, landing):
+    state = os.path.join(scratch, "state")
+    # Made-up history: C1 twice the same order, C9 never in the feed.
+    order = (1000, dt.datetime(2022, 11, 5, 10), "C1", "social", Decimal("4.0000"))
+    history = spark.createDataFrame(
+        [order, order, (1001, dt.datetime(2022, 10, 5, 10), "C9", None, None)],
+        "order_id long, order_date timestamp_ntz, customer_id string, channel string, revenue decimal(18,4)",
+    )
+    for i in range(len(BATCHES)):
+        _land(spark, landing, i)
+        got = merge.refresh_cohort_orders(spark, history, landing, state, buckets=50)
+        seen = spark.createDataFrame([r for b in BATCHES[: i + 1] for r in b], FEED_SCHEMA)
+        current = feed.feed_orders(feed.dedupe_order_feed(feed.ingest_order_feed(seen)[0]))
+        assert _bag(got) == _bag(cohorts.cohort_orders(history.unionByName(current)))
+    runs = published_runs(spark, state)
+    assert [len(run["parts"]) for run in runs] == [50, 2, 2]  # C2 and C4, then C1 and C5
+
+
+def test_totals_follow_every_batch(spark, scratch, landing):
+    out = os.path.join(scratch, "out")
+    for i in (2, 0, 1):  # files out of order
+        _land(spark, landing, i)
+        feed_stream.run_ingest(spark, landing, out, 1)
+        current = feed_stream.current_feed_orders(spark, out)
+        days = current.where("order_date IS NOT NULL").groupBy(F.to_date("order_date")).agg(
+            F.count(F.lit(1)), F.sum("revenue").cast("decimal(28,4)")
+        )
+        assert _bag(feed_stream.daily_order_totals(spark, out)) == _bag(days)
+        months = feed_stream.current_customer_months(spark, out)
+        assert _bag(cohorts.cohort_revenue(None, months)) == _bag(cohorts.cohort_revenue(feed.feed_orders(current)))

@@ -327,7 +327,8 @@ def earliest_orders(orders: DataFrame, n: int = 10, tagged: DataFrame | None = N
     order = (F.asc_nulls_last("order_date"), F.asc("order_id"))
     if tagged is not None:
         return tagged.orderBy(*order).limit(n)
-    picked = orders.where(F.col("customer_id").isNotNull()).orderBy(*order).limit(n)
+    # Stored, so that orders tied at the last place are the same in both uses.
+    picked = checkpointed(orders.where(F.col("customer_id").isNotNull()).orderBy(*order).limit(n))
     customers = picked.select("customer_id").distinct()
     firsts = first_orders(orders.join(F.broadcast(customers), "customer_id", "left_semi"))
     return cohort_orders(picked, firsts).orderBy(*order)

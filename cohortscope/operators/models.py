@@ -261,9 +261,17 @@ def early_behaviour(orders: DataFrame, feature_days: int, label_days: int) -> Da
     order, plus cohort month and acquisition channel.  ``label_revenue`` is the
     revenue (NULL as 0) of orders after ``feature_days`` and up to
     ``label_days``; ``label_repeat`` is 1 when such an order exists.
+
+    The tagged orders are stored before they are grouped: Spark splits the join
+    of an account with many orders only if no grouping by customer follows it in
+    the same job.  The result is stored too, as training reads it many times.
     """
-    tagged = cohort_orders(orders, keep_first_date=True).where(F.col("first_order_date").isNotNull())
     age = micros_between("first_order_date", "order_date")
+    tagged = checkpointed(
+        cohort_orders(orders, keep_first_date=True)
+        .where(F.col("first_order_date").isNotNull() & (F.col("order_date").isNull() | (age <= F.lit(label_days * MICROS_PER_DAY))))
+        .select("customer_id", "cohort_month", "acquisition_channel", "first_order_date", "order_date", "revenue")
+    )
     early = F.col("order_date").isNotNull() & (age <= F.lit(feature_days * MICROS_PER_DAY))
     later = (age > F.lit(feature_days * MICROS_PER_DAY)) & (age <= F.lit(label_days * MICROS_PER_DAY))
     rev = F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(18,4)"))
@@ -277,7 +285,7 @@ def early_behaviour(orders: DataFrame, feature_days: int, label_days: int) -> Da
         F.sum(F.when(later, rev)).cast("double").alias("_label_revenue"),
         F.count(F.when(later, True)).alias("_label_orders"),
     )
-    return per.select(
+    features = per.select(
         "customer_id",
         "cohort_month",
         F.coalesce("acquisition_channel", F.lit("(none)")).alias("channel_key"),
@@ -291,6 +299,7 @@ def early_behaviour(orders: DataFrame, feature_days: int, label_days: int) -> Da
         F.coalesce("_label_revenue", F.lit(0.0)).alias("label_revenue"),
         (F.col("_label_orders") > 0).cast("double").alias("label_repeat"),
     )
+    return checkpointed(features)
 
 
 _NUMERIC = ["log_early_revenue", "log_first_revenue", "log_early_orders", "early_days", "repeated_early"]

@@ -25,8 +25,7 @@ from cohortscope.operators.spend import spend_by_month
 
 
 def _cohort_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    # ``right`` has one row per cohort month: bounded by the calendar.
-    return left.join(F.broadcast(right), "cohort_month", "left")
+    return left.join(right, "cohort_month", "left")
 
 
 def _with_month_spend(per_cohort: DataFrame, spend: DataFrame) -> DataFrame:
@@ -131,8 +130,7 @@ def summary_by_channel(months: DataFrame, spend: DataFrame) -> DataFrame:
         F.max_by(ratio("revenue_cumulative", "new_customers"), "months_since_cohort").alias("LTV_latest"),
         F.max("new_customers").alias("_size"),
     )
-    # Channel spend has one row per month and channel: bounded by the calendar and channel list.
-    joined = latest.join(F.broadcast(channel_spend(spend)), ["cohort_month", "acquisition_channel"], "left")
+    joined = latest.join(channel_spend(spend), ["cohort_month", "acquisition_channel"], "left")
     cac = ratio(F.coalesce(F.col("_channel_spend"), F.lit(0).cast("decimal(28,4)")), "_size")
     return joined.select(
         "cohort_month",

@@ -153,7 +153,7 @@ def mix_copies(
     sized = stored(sized, "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"))
     named = weights.select(F.col("source").alias("_name"), "weight")
-    sources = totals.join(named, totals["source"].eqNullSafe(named["_name"]), "left").drop("_name")
+    sources = stored(totals.join(named, totals["source"].eqNullSafe(named["_name"]), "left").drop("_name"), "source-sizes")
     targets = stored(
         source_targets(sources, share, max_repeat)
         .withColumn("_source", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()))
@@ -198,11 +198,18 @@ def mix_copies(
 def cyclic_weights(docs: DataFrame, source_col: str = "source", cycle: int = 3) -> DataFrame:
     """Weights 1, 2, ... ``cycle``, repeating, over the sources in code point order, NULL last.
 
-    The ranking runs over one row per source.
+    Sources are numbered in parallel, range by range, as there may be as many
+    as web domains; only the sizes of the ranges are added up in one place.
     """
-    order = Window.orderBy(F.col("source").asc_nulls_last())
+    order = F.col("source").asc_nulls_last()
     names = docs.select(F.col(source_col).alias("source")).distinct()
-    return names.withColumn("weight", (F.row_number().over(order) - 1) % cycle + 1)
+    ranges = stored(names.repartitionByRange(order).withColumn("_range", F.spark_partition_id()), "sources")
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
+    place = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy(order)) - 1
+    return ranges.join(sizes.select("_range", before.alias("_before")), "_range").select(
+        "source", (place % cycle + 1).cast("int").alias("weight")
+    )
 
 
 def mix_documents(

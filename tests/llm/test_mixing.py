@@ -70,3 +70,19 @@ def test_empty_table_and_one_blank_document(spark):
     assert mixing.mix_copies(docs, mixing.cyclic_weights(docs)).count() == 0
     blank = documents(spark, [None, ""])
     assert [r["copies"] for r in mixing.mix_copies(blank, mixing.cyclic_weights(blank)).collect()] == [0, 0]
+
+
+def test_weights_follow_code_point_order_over_many_ranges(spark):
+    names = [f"site-{i * 7919 % 1000:03d}.example" for i in range(500)] + ["", "Z", "é", "\U0001f600", "\uffee", None]
+    docs = spark.createDataFrame([(n,) for n in names * 2], "source string").repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few names share one range
+    try:
+        got = {r["source"]: r["weight"] for r in mixing.cyclic_weights(docs).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ordered = [*sorted({n for n in names if n is not None}), None]
+    assert got == {n: i % 3 + 1 for i, n in enumerate(ordered)}
+
+
+def test_weights_of_no_documents(spark):
+    assert mixing.cyclic_weights(spark.createDataFrame([], "source string")).collect() == []

@@ -8,7 +8,7 @@ execution); month-level measures use the per-customer-month rollup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.dates import MICROS_PER_DAY, days_between, micros_between, month_text
@@ -112,25 +112,19 @@ def rfm_scores(orders: DataFrame, as_of: str = "2025-01-01 00:00:00") -> DataFra
         ).alias("_m"),
     ).select("customer_id", "_m.measure", "_m.value")
     ranks = value_ranks(long, "value", ("measure",), "_r")
-    score = (F.floor(F.lit(5) * (F.col("_r") - 1) / F.col("group_rows")) + 1).cast("int")
-    scored = long.join(ranks.select("measure", "value", score.alias("_score")), ["measure", "value"])
-    measure = F.col("measure")
-    wide = scored.groupBy("customer_id").agg(
-        F.max(F.when(measure == "r", -F.col("value"))).cast("long").alias("recency_days"),
-        F.max(F.when(measure == "f", F.col("value"))).cast("long").alias("frequency"),
-        F.max(F.when(measure == "m", F.col("value"))).cast("decimal(28,4)").alias("monetary"),
-        *[F.max(F.when(measure == m, F.col("_score"))).alias(f"{m}_score") for m in ("r", "f", "m")],
-    )
-    return wide.select(
-        "customer_id",
-        "recency_days",
-        "frequency",
-        "monetary",
-        "r_score",
-        "f_score",
-        "m_score",
-        F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")).alias("rfm"),
-    )
+    score = F.floor(F.lit(5) * (F.col("_r") - 1) / F.col("group_rows")) + 1
+    # Scores grow with the value, so the smallest value of each score is all that customers are compared with.
+    cut = lambda m, k: F.min(F.when((F.col("measure") == m) & (score >= k), F.col("value"))).alias(f"_{m}{k}")
+    cuts = ranks.agg(*[cut(m, k) for m in ("r", "f", "m") for k in range(2, 6)])
+    value = {"r": -F.col("recency_days"), "f": F.col("frequency"), "m": F.col("monetary")}
+
+    def scored(m: str) -> Column:
+        reached = [F.coalesce((value[m].cast(exact) >= F.col(f"_{m}{k}")).cast("int"), F.lit(0)) for k in range(2, 6)]
+        return sum(reached, F.lit(1)).cast("int").alias(f"{m}_score")
+
+    return measures.crossJoin(F.broadcast(cuts)).select(
+        "customer_id", "recency_days", "frequency", F.col("monetary").cast("decimal(28,4)").alias("monetary"), *[scored(m) for m in ("r", "f", "m")]
+    ).withColumn("rfm", F.concat(*[F.col(f"{m}_score").cast("string") for m in ("r", "f", "m")]))
 
 
 def customer_reactivation(orders: DataFrame, dormancy_days: int = 180) -> DataFrame:

@@ -6,7 +6,12 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from cohortscope.operators import cohorts, doubles, journeys, payback
+from cohortscope.plans import change_log, mart
 from cohortscope.plans import table_queries as q
+from cohortscope.sources.tables import read_orders
 from tests.conftest import data_dir
 
 TABLES = "sf0.001"
@@ -39,3 +44,12 @@ def test_projection_reads_a_checkpoint_not_the_orders(spark):
 
 def test_feed_dedupe_reads_the_feed_once(spark):
     assert _scans(q.dedupe_order_feed(spark, data_dir(TABLES)), "order_feed.parquet") == 1
+
+
+def _plan(df) -> str:
+    df.collect()  # small tables; the plan is final after it
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_scores_come_from_cut_values_not_from_a_join_on_values(spark):
+    assert "BroadcastNestedLoopJoin" in _plan(q.rfm_scores(spark, data_dir(TABLES)))

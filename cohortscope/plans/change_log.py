@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.dates import month_text
-from cohortscope.functions.frames import checkpointed
 from cohortscope.plans.storage import publish_run, published_runs
 
 VERSION_SCHEMA = (
@@ -43,22 +42,34 @@ def _customer_changes(months: DataFrame) -> DataFrame:
     A customer leaves the cohort they were in with all their revenue and enters
     the one they are in now, usually the same.
     """
-    moments = months.select("customer_id", F.col("arrival_month").alias("at")).distinct()
-    known = moments.join(months, "customer_id").where("arrival_month <= at")
-    placed = (
-        known.groupBy("customer_id", "at", "order_month").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
-        .groupBy("customer_id", "at").agg(F.min(F.when(F.col("orders") > 0, F.col("order_month"))).alias("cohort"), F.sum("revenue").alias("revenue"))
-    )
-    by_arrival = Window.partitionBy("customer_id").orderBy("at")
-    entry = lambda sign, cohort, revenue: F.struct(
-        cohort.alias("cohort_month"), F.lit(sign).cast("long").alias("customers"), (sign * revenue).alias("revenue")
+    line = F.struct("arrival_month", "order_month", "orders", "revenue")
+    amount = lambda x: x.cast("decimal(38,4)")
+
+    def placed(lines: Column, at: Column) -> Column:
+        """Cohort and revenue of a customer once the lines of month ``at`` have arrived."""
+        known = F.filter(lines, lambda x: x["arrival_month"] <= at)
+        orders = lambda month: F.aggregate(
+            F.filter(known, lambda x: x["order_month"] == month), F.lit(0).cast("long"), lambda total, x: total + x["orders"]
+        )
+        return F.struct(
+            at.alias("at"), F.array_min(F.filter(F.array_distinct(known["order_month"]), lambda month: orders(month) > 0)).alias("cohort"),
+            F.aggregate(known, amount(F.lit(0)), lambda total, x: amount(total + x["revenue"])).alias("revenue"),
+        )
+
+    entry = lambda at, sign, place: F.struct(
+        at.alias("arrival_month"), place["cohort"].alias("cohort_month"), F.lit(sign).cast("long").alias("customers"),
+        amount(sign * place["revenue"]).alias("revenue"),
     )
-    moved = placed.select("at", F.array(
-        entry(1, F.col("cohort"), F.col("revenue")), entry(-1, F.lag("cohort").over(by_arrival), F.lag("revenue").over(by_arrival))
-    ).alias("entries"))
-    return moved.where(F.col("at") != BEFORE).select(F.col("at").alias("arrival_month"), F.inline("entries")).where(
-        "cohort_month IS NOT NULL"
-    ).groupBy("arrival_month", "cohort_month").agg(
+    # A customer has at most one line per pair of months, so they fit in one row.
+    customers = months.groupBy("customer_id").agg(F.collect_list(line).alias("lines")).select(
+        "lines", F.array_sort(F.array_distinct("lines.arrival_month")).alias("moments")
+    ).select(F.transform("moments", lambda at: placed(F.col("lines"), at)).alias("places"))
+    moved = customers.select(F.explode(F.transform("places", lambda now, i: F.struct(
+        now.alias("now"), F.when(i > 0, F.get("places", i - 1)).alias("before")
+    ))).alias("move")).select("move.*")
+    return moved.where(F.col("now.at") != BEFORE).select(
+        F.inline(F.array(entry(F.col("now.at"), 1, F.col("now")), entry(F.col("now.at"), -1, F.col("before"))))
+    ).where("cohort_month IS NOT NULL").groupBy("arrival_month", "cohort_month").agg(
         F.sum("customers").alias("new_customers_change"), F.sum("revenue").cast("decimal(38,4)").alias("revenue_change")
     )
 
@@ -147,10 +158,10 @@ class ChangeLog:
         _signed_months(signed.select("arrival_month", "sign", "line.*"), F.col("arrival_month"), F.col("sign")).write.parquet(f"{folder}/months")
 
         months = self.spark.read.parquet(f"{folder}/months")
-        earlier = self._read("months").join(months.select("customer_id").distinct(), "customer_id", "left_semi").groupBy(
+        earlier = self._read("months").join(months.select("customer_id"), "customer_id", "left_semi").groupBy(
             "customer_id", F.lit(BEFORE).alias("arrival_month"), "order_month"
         ).agg(F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(38,4)").alias("revenue"))
-        _customer_changes(checkpointed(earlier.unionByName(months))).write.parquet(f"{folder}/changes")
+        _customer_changes(earlier.unionByName(months)).write.parquet(f"{folder}/changes")
         changes = self.spark.read.parquet(f"{folder}/changes").select("cohort_month", "new_customers_change", "revenue_change")
         self.figures().union(changes).groupBy("cohort_month").agg(
             F.sum("new_customers").alias("new_customers"), F.sum("revenue").cast("decimal(38,4)").alias("revenue")

@@ -53,3 +53,15 @@ def _plan(df) -> str:
 
 def test_scores_come_from_cut_values_not_from_a_join_on_values(spark):
     assert "BroadcastNestedLoopJoin" in _plan(q.rfm_scores(spark, data_dir(TABLES)))
+
+
+def test_cohort_changes_need_no_join(spark):
+    months = spark.createDataFrame(
+        [("C1", "", "2023-02", 1, 5), ("C1", "2023-03", "2023-01", 1, 7)],
+        "customer_id string, arrival_month string, order_month string, orders long, revenue int",
+    ).withColumn("revenue", F.col("revenue").cast("decimal(38,4)"))
+    changes = change_log._customer_changes(months)
+    assert "Join" not in _plan(changes)
+    assert {(r["cohort_month"], r["new_customers_change"], int(r["revenue_change"])) for r in changes.collect()} == {
+        ("2023-01", 1, 12), ("2023-02", -1, -5)
+    }

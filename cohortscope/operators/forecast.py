@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.dates import month_text_index
+from cohortscope.functions.frames import checkpointed
 
 RECENT = 48  # months of cohorts that the curve is measured on
 LARGE_SHARE = 0.01  # of all orders; accounts from here on are forecast by themselves
@@ -69,24 +70,27 @@ def revenue_forecast(months: DataFrame, years: tuple[int, ...] = (2024, 2025)) -
     ``revenue_known`` comes from customers with an order before the year,
     ``revenue_new`` from those won later.  A year without any history gets zeros.
     """
-    start = F.col("year") * 12
-    before = (
-        months.where("customer_id IS NOT NULL AND order_month IS NOT NULL")
-        .withColumn("year", F.explode(F.array(*[F.lit(y) for y in years])))
-        .withColumn("month", month_text_index("order_month")).where(F.col("month") < start)
-    )
-    customer = Window.partitionBy("year", "customer_id")
-    tagged = before.select(
-        "year", "customer_id", "months_since_cohort", "revenue", "orders", "month", F.sum("orders").over(customer).alias("all_orders"),
-        (start - F.min("month").over(customer)).alias("cohort"),
-    )
-    totals = before.groupBy("year").agg(F.sum("orders").alias("total_orders"))
-    large = (F.col("all_orders") >= F.greatest(F.col("total_orders") * LARGE_SHARE, F.lit(LARGE_ORDERS))) | (F.col("cohort") > RECENT)
-    money = F.coalesce("revenue", F.lit(0)).cast("double")
+    month, cohort = month_text_index("order_month"), month_text_index("cohort_month")
+    customer = Window.partitionBy("customer_id")
+    orders_before = lambda year: F.sum(F.when(month < year * 12, F.col("orders"))).over(customer)
+    # Small accounts are alike from here on; of the others, those of one size are.
+    per_year = months.where("customer_id IS NOT NULL AND order_month IS NOT NULL").select(
+        month.alias("month"), cohort.alias("cohort_index"), "months_since_cohort", "orders", "revenue",
+        F.array(*[F.struct(F.lit(y).alias("year"), orders_before(y).alias("all_orders")) for y in years]).alias("years"),
+    ).select("*", F.inline("years")).where(F.col("month") < F.col("year") * 12)
+    sized = checkpointed(per_year.groupBy(
+        "year", (F.col("year") * 12 - F.col("cohort_index")).alias("cohort"), F.col("months_since_cohort").alias("age"),
+        F.when(F.col("all_orders") >= LARGE_ORDERS, F.col("all_orders")).alias("all_orders"),
+    ).agg(
+        F.sum("orders").alias("orders"), F.sum(F.coalesce("revenue", F.lit(0))).cast("double").alias("money"),
+        F.count(F.lit(1)).alias("customers"),
+    ))
+    totals = sized.groupBy("year").agg(F.sum("orders").alias("total_orders"))  # one row per year
+    large = F.coalesce(F.col("all_orders") >= F.col("total_orders") * LARGE_SHARE, F.lit(False)) | (F.col("cohort") > RECENT)
     cells = (
-        tagged.join(totals, "year").withColumn("large", large).where(~F.col("large") | (F.col("month") >= start - 12))
-        .groupBy("year", F.when(~F.col("large"), F.col("cohort")).alias("cohort"), F.when(~F.col("large"), F.col("months_since_cohort")).alias("age"))
-        .agg(F.sum(F.when(F.col("large"), money / 12).otherwise(money)).alias("revenue"), F.count(F.lit(1)).alias("customers"))
+        sized.join(F.broadcast(totals), "year").withColumn("large", large).where(~F.col("large") | (F.col("age") >= F.col("cohort") - 12))
+        .groupBy("year", F.when(~F.col("large"), F.col("cohort")).alias("cohort"), F.when(~F.col("large"), F.col("age")).alias("age"))
+        .agg(F.sum(F.when(F.col("large"), F.col("money") / 12).otherwise(F.col("money"))).alias("revenue"), F.sum("customers").alias("customers"))
     )
     empty = months.sparkSession.createDataFrame([(y, None, None, 0.0, 0) for y in years], "year int, cohort long, age long, revenue double, customers long")
     return cells.unionByName(empty).groupBy("year").applyInPandas(

@@ -65,3 +65,7 @@ def test_cohort_changes_need_no_join(spark):
     assert {(r["cohort_month"], r["new_customers_change"], int(r["revenue_change"])) for r in changes.collect()} == {
         ("2023-01", 1, 12), ("2023-02", -1, -5)
     }
+
+
+def test_forecast_joins_a_checkpoint_not_the_orders(spark):
+    assert _scans(q.revenue_forecast(spark, data_dir(TABLES)), "shop_orders.parquet") == 0

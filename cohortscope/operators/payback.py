@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.dates import month_text
+from cohortscope.functions.frames import checkpointed
+
+SMALL = 500_000  # rows that every worker can hold
 
 
 def acquired_customers(history: DataFrame) -> DataFrame:
@@ -37,20 +40,36 @@ def payback_dates(history: DataFrame, costs: DataFrame) -> DataFrame:
     """``(customer_id, payback_date)`` of customers whose revenue has ever reached their share of spend.
 
     ``costs`` holds ``spend`` and ``acquired`` per customer.  Revenue is added up
-    within each day and from day to day, so an account with a large part of all
-    orders is worked on by many tasks.  Amounts are compared as exact decimals.
+    by day, which tells the day of payback.  Only where that day has orders at
+    several times are they looked at one by one, so an account with a large part
+    of all orders is worked on by many tasks.  Amounts are compared as exact
+    decimals.
     """
-    moments = history.dropna(subset=["customer_id", "order_date"]).groupBy("customer_id", "order_date").agg(
-        F.sum(F.coalesce("revenue", F.lit(0))).cast("decimal(24,4)").alias("revenue")
-    ).withColumn("day", F.to_date("order_date"))
-    so_far = F.sum("revenue").over(Window.partitionBy("customer_id", "day").orderBy("order_date"))
+    known = history.dropna(subset=["customer_id", "order_date"]).select(
+        "customer_id", F.to_date("order_date").alias("day"), "order_date", F.coalesce("revenue", F.lit(0)).alias("revenue")
+    )
+    days = known.groupBy("customer_id", "day").agg(
+        F.sum("revenue").cast("decimal(24,4)").alias("total"), F.sum(F.greatest("revenue", F.lit(0))).cast("decimal(24,4)").alias("gained"),
+        F.min("order_date").alias("first"), F.max("order_date").alias("last"),
+    ).select("customer_id", "day", "total", "gained", "first", (F.col("first") < F.col("last")).alias("several"))
     earlier_days = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = moments.groupBy("customer_id", "day").agg(F.sum("revenue").alias("revenue")).select(
-        "customer_id", "day", F.coalesce(F.sum("revenue").over(earlier_days), F.lit(0)).alias("before")
+    reached = lambda amount: amount.cast("decimal(24,4)") * F.col("acquired").cast("decimal(12,0)") >= F.col("spend")
+    before = F.coalesce(F.sum("total").over(earlier_days), F.lit(0)).cast("decimal(24,4)")
+    running = days.withColumn("before", before).join(costs, "customer_id").withColumn("paid", reached(F.col("before") + F.col("total")))
+    # Refunds may take back within the day what had been reached, so a day is possible by its gains alone.
+    possible = running.withColumn("paid_before", F.coalesce(F.max("paid").over(earlier_days), F.lit(False))).where(
+        ~F.col("paid_before") & reached(F.col("before") + F.col("gained")) & (F.col("several") | F.col("paid"))
     )
-    reached = (F.col("before") + F.col("so_far")).cast("decimal(24,4)") * F.col("acquired").cast("decimal(12,0)") >= F.col("spend")
-    running = moments.withColumn("so_far", so_far).join(days, ["customer_id", "day"]).join(costs, "customer_id")
-    return running.where(reached).groupBy("customer_id").agg(F.min("order_date").alias("payback_date"))
+    possible = checkpointed(possible.select("customer_id", "day", "first", "several", "before", "spend", "acquired"))
+    busy = possible.where("several").drop("first", "several")
+    busy = F.broadcast(busy) if busy.count() <= SMALL else busy
+    moments = known.join(busy, ["customer_id", "day"]).groupBy("customer_id", "day", "order_date", "before", "spend", "acquired").agg(
+        F.sum("revenue").cast("decimal(24,4)").alias("revenue")
+    )
+    so_far = F.sum("revenue").over(Window.partitionBy("customer_id", "day").orderBy("order_date"))
+    within_day = moments.withColumn("so_far", so_far).where(reached(F.col("before") + F.col("so_far"))).select("customer_id", "order_date")
+    dates = possible.where("NOT several").select("customer_id", F.col("first").alias("order_date")).union(within_day)
+    return dates.groupBy("customer_id").agg(F.min("order_date").alias("payback_date"))
 
 
 def customer_payback_ledger(history: DataFrame, customers: DataFrame, shared: DataFrame) -> DataFrame:

@@ -75,3 +75,7 @@ def test_paybacks_are_found_by_day(spark):
     costs = spark.createDataFrame([("C000000000", 100, 1)], "customer_id string, spend int, acquired long")
     costs = costs.withColumn("spend", F.col("spend").cast("decimal(28,4)"))
     assert _scans(payback.payback_dates(read_orders(spark, data_dir(TABLES)), costs), "shop_orders.parquet") == 1
+
+
+def test_only_orders_near_another_are_paired(spark):
+    assert _scans(doubles.probable_double_orders(read_orders(spark, data_dir(TABLES))), "shop_orders.parquet") == 0

@@ -79,3 +79,7 @@ def test_paybacks_are_found_by_day(spark):
 
 def test_only_orders_near_another_are_paired(spark):
     assert _scans(doubles.probable_double_orders(read_orders(spark, data_dir(TABLES))), "shop_orders.parquet") == 0
+
+
+def test_steps_between_days_need_no_sorting_aggregation(spark):
+    assert "SortAggregate" not in _plan(journeys.channel_steps(read_orders(spark, data_dir(TABLES))))

@@ -83,3 +83,11 @@ def test_only_orders_near_another_are_paired(spark):
 
 def test_steps_between_days_need_no_sorting_aggregation(spark):
     assert "SortAggregate" not in _plan(journeys.channel_steps(read_orders(spark, data_dir(TABLES))))
+
+
+def test_large_accounts_are_thinned_out_without_a_call_per_hour(spark, monkeypatch):
+    monkeypatch.setattr(journeys, "LARGE_ACCOUNT", 10)
+    orders = journeys.channel_orders(read_orders(spark, data_dir(TABLES)))
+    orders = orders.withColumn("place", journeys._place()).withColumn("letter", F.lit("a"))
+    counts = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
+    assert "FlatMapGroupsInPandas" not in _plan(journeys._journeys(orders, counts, 3))

@@ -91,3 +91,9 @@ def test_large_accounts_are_thinned_out_without_a_call_per_hour(spark, monkeypat
     orders = orders.withColumn("place", journeys._place()).withColumn("letter", F.lit("a"))
     counts = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
     assert "FlatMapGroupsInPandas" not in _plan(journeys._journeys(orders, counts, 3))
+
+
+def test_mart_orders_are_not_sorted_by_customer(spark):
+    orders = read_orders(spark, data_dir(TABLES))
+    plan = _plan(mart.tagged_by_month(orders, cohorts.first_orders(orders)))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan and "REBALANCE_PARTITIONS_BY_COL" in plan

@@ -70,6 +70,21 @@ def test_mart_is_written_and_replaced(spark, scratch):
     assert _bag(again["fact_orders"]) == _bag(cohorts.fact_orders(orders))
 
 
+def test_stored_orders_are_gathered_by_month(spark, scratch):
+    date = F.expr("timestamp_ntz'2023-01-01 00:00:00' + make_interval(cast(id % 3 as int))")
+    orders = spark.range(0, 600, 1, 12).select(
+        F.col("id").alias("order_id"),
+        date.alias("order_date"),
+        F.concat(F.lit("C"), F.col("id") % 50).alias("customer_id"),
+        F.lit("email").alias("channel"),
+        F.lit(1).cast("decimal(18,4)").alias("revenue"),
+    )
+    stored = mart.materialize_mart(orders, os.path.join(scratch, "mart"))
+    assert _bag(stored["fact_orders"]) == _bag(cohorts.fact_orders(orders))
+    # One file for each month, not one for each month and task that reads the history.
+    assert len(stored["fact_orders"].inputFiles()) == len(stored["fct"].inputFiles()) == 3
+
+
 def test_sql_views_are_published(spark, scratch):
     orders, spend = edge_orders(spark), edge_spend(spark)
     result = mart.publish_sql_views(orders, spend, os.path.join(scratch, "views"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortscope.functions.frames import checkpointed
 from cohortscope.operators import cohorts, ltv, summary
 from cohortscope.plans.mart import materialize_mart
 from cohortscope.sources.csv import read_orders_csv, read_spend_csv
@@ -70,7 +71,8 @@ def run_notebook_report(orders: DataFrame, spend: DataFrame, out_dir: str, previ
     preview.write.mode("overwrite").parquet(f"{out_dir}/preview")
     spark.read.parquet(f"{out_dir}/preview").orderBy(F.asc_nulls_last("order_date"), "order_id").show(preview_rows, truncate=False)
     fact = mart["fact_orders"].select("order_id", "order_date", "customer_id", "channel", "revenue")
-    ages = cohorts.cohort_ages(fact)
+    # Both tables come from these few rows, so the orders are rolled up once.
+    ages = checkpointed(cohorts.cohort_ages(fact))
     grid = ltv.ltv_cumulative_matrix_observed(ages)
     result = summary.summary_channel_matched(ages, mart["first_orders"], spend)
     write_report(grid, result, out_dir)

@@ -172,3 +172,16 @@ def test_notebook_report_and_sql_views_equal_their_metrics(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "notebook", "preview")).count() == 10
     views = mart.publish_sql_views(orders, spend, os.path.join(scratch, "sql"))
     assert _bag(views) == _bag(summary.summary_cumulative(ages, spend))
+
+
+def test_notebook_report_rolls_the_orders_up_once(spark, scratch, monkeypatch):
+    plans = []
+
+    def write(grid, *rest):
+        plans.append(grid._jdf.queryExecution().executedPlan().toString())
+        return write_report(grid, *rest)
+
+    write_report = report.write_report
+    monkeypatch.setattr(report, "write_report", write)
+    report.run_notebook_report(edge_orders(spark), edge_spend(spark), os.path.join(scratch, "notebook"))
+    assert len(plans) == 1 and "FileScan" not in plans[0]
